@@ -1,0 +1,23 @@
+import pytest
+
+from relspark.plans import staff as S
+from tests.oracle import assert_same
+
+CASES = [
+    (S.org_rollup, S.ORG_ROLLUP_SQL),
+    (S.staff_management_chain, S.STAFF_MANAGEMENT_CHAIN_SQL),
+    (S.certified_staff, S.CERTIFIED_STAFF_SQL),
+    (S.staff_department_rollup, S.STAFF_DEPARTMENT_ROLLUP_SQL),
+    (S.salary_ranks, S.SALARY_RANKS_SQL),
+    (S.salary_distribution, S.SALARY_DISTRIBUTION_SQL),
+    (S.salary_compare_department, S.SALARY_COMPARE_DEPARTMENT_SQL),
+    (S.staff_rule_audit, S.STAFF_RULE_AUDIT_SQL),
+    (S.staff_reference_audit, S.STAFF_REFERENCE_AUDIT_SQL),
+    (S.staff_status_partitions, S.STAFF_STATUS_PARTITIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, sf, odd, job, sql):
+    for base in (sf, odd):
+        assert_same(job(spark, base), base, sql)
