@@ -161,3 +161,56 @@ def ntile_of(rn: Column, n: Column, buckets: int) -> Column:
     big = r * (q + 1)
     return F.when(rn <= big, F.floor((rn - 1) / (q + 1)) + 1) \
             .otherwise(r + F.floor((rn - big - 1) / q) + 1).cast("int")
+
+
+def neighbor_values(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
+                    cols: Sequence[str], before: int = 1, after: int = 0) -> DataFrame:
+    """``LAG``/``LEAD`` of ``cols`` up to ``before``/``after`` rows, without one task per group.
+
+    Adds ``{c}_lag{j}`` for j in 1..before and ``{c}_lead{j}`` for j in
+    1..after. Rows are range-sorted by ``(group, order)``, so a hot group is
+    spread over many partitions; lags inside a partition come from a window
+    over that partition's slice of the group. Only the first and last
+    ``max(before, after)`` rows of each slice can need a value from another
+    partition; those *edge* rows (a few per partition and group) get their
+    values from a window over the small edge table, which is broadcast back
+    after its size is checked. ``order_by`` must be a total order.
+    """
+    partition_by = list(partition_by)
+    k = max(before, after, 1)
+    x = _positions(df, partition_by, order_by)
+    block = Window.partitionBy("_p", *partition_by)
+    local = block.orderBy("_l")
+    x = (x.withColumn("_i", F.row_number().over(local) - 1)
+         .withColumn("_n", F.count(F.lit(1)).over(block)))
+    for c in cols:
+        for j in range(1, before + 1):
+            x = x.withColumn(f"_loc_{c}_lag{j}", F.lag(c, j).over(local))
+        for j in range(1, after + 1):
+            x = x.withColumn(f"_loc_{c}_lead{j}", F.lead(c, j).over(local))
+    x = cut(x)
+    edge = x.where((F.col("_i") < k) | (F.col("_i") >= F.col("_n") - k)).select(
+        "_p", "_l", *partition_by, *cols)
+    glob = Window.partitionBy(*partition_by).orderBy("_p", "_l")
+    gcols = []
+    for c in cols:
+        for j in range(1, before + 1):
+            edge = edge.withColumn(f"_g_{c}_lag{j}", F.lag(c, j).over(glob))
+            gcols.append(f"_g_{c}_lag{j}")
+        for j in range(1, after + 1):
+            edge = edge.withColumn(f"_g_{c}_lead{j}", F.lead(c, j).over(glob))
+            gcols.append(f"_g_{c}_lead{j}")
+    edge = broadcast_if_small(edge.select(F.col("_p").alias("_ep"), F.col("_l").alias("_el"), *gcols))
+    joined = x.join(edge, (x["_p"] == edge["_ep"]) & (x["_l"] == edge["_el"]), "left")
+    for c in cols:
+        for j in range(1, before + 1):
+            joined = joined.withColumn(
+                f"{c}_lag{j}", F.when(F.col("_i") >= j, F.col(f"_loc_{c}_lag{j}"))
+                .otherwise(F.col(f"_g_{c}_lag{j}")))
+        for j in range(1, after + 1):
+            joined = joined.withColumn(
+                f"{c}_lead{j}", F.when(F.col("_i") + j < F.col("_n"), F.col(f"_loc_{c}_lead{j}"))
+                .otherwise(F.col(f"_g_{c}_lead{j}")))
+    drop = ["_p", "_l", "_i", "_n", "_ep", "_el", *gcols]
+    drop += [c for c in joined.columns if c.startswith("_loc_")]
+    return joined.drop(*drop)
