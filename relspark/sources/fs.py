@@ -32,3 +32,15 @@ def remove_own(spark: SparkSession, path: str) -> bool:
     """Recursively delete ``path``; callers pass only folders they created this run."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.delete(p, True))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def stream_glob(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are, a single file as a one-file glob."""
+    if is_file(spark, path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
