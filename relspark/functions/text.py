@@ -26,6 +26,21 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
 
 
+def fold_case(text: Column) -> Column:
+    """Lower-case with the simple (one-to-one) Unicode mapping.
+
+    Spark's ``lower`` uses the full mapping, which turns the dotted capital I
+    into two characters; the simple mapping, used for matching here, gives
+    ``i``.
+    """
+    return F.lower(F.translate(text, "\u0130", "i"))
+
+
+def fold_text(text: str) -> str:
+    """:func:`fold_case` for Python strings."""
+    return text.replace("\u0130", "i").lower()
+
+
 def word_trigrams(word: Column) -> Column:
     """The trigrams of one (lower-case) word, in order: ``'  w'``, ``' wo'``, .., ``'d '``."""
     padded = F.concat(F.lit("  "), word, F.lit(" "))
@@ -34,7 +49,7 @@ def word_trigrams(word: Column) -> Column:
 
 def trigram_list(text: Column) -> Column:
     """All trigrams of ``text`` in text order, word by word (repeats kept)."""
-    return F.flatten(F.transform(words(F.lower(text)), word_trigrams))
+    return F.flatten(F.transform(words(fold_case(text)), word_trigrams))
 
 
 def trigram_set(text: Column) -> Column:
@@ -51,7 +66,7 @@ def trigrams(text: str | None) -> list[str]:
     """The trigram rule in Python (order of first appearance, no repeats)."""
     out: list[str] = []
     seen = set()
-    for w in _WORD.findall((text or "").lower()):
+    for w in _WORD.findall(fold_text(text or "")):
         p = "  " + w + " "
         for i in range(len(w) + 1):
             g = p[i:i + 3]
@@ -64,7 +79,7 @@ def trigrams(text: str | None) -> list[str]:
 def trigram_words(text: str | None) -> list[list[str]]:
     """The trigram list of every word of ``text``, in order."""
     out = []
-    for w in _WORD.findall((text or "").lower()):
+    for w in _WORD.findall(fold_text(text or "")):
         p = "  " + w + " "
         out.append([p[i:i + 3] for i in range(len(w) + 1)])
     return out
@@ -92,3 +107,41 @@ def lookup_form(names: pd.Series) -> pd.Series:
 def is_blank(text: Column) -> Column:
     """NULL, empty or only Unicode white space."""
     return text.isNull() | text.rlike(r"(?U)^\s*$")
+
+
+def word_similarity(phrase_set: set[str], text: str | None, strict: bool = False) -> float:
+    """Best ``|A ∩ R| / |A ∪ R|`` over contiguous runs ``R`` of ``text``'s trigram sequence.
+
+    ``A`` is ``phrase_set``. With ``strict`` a run must start at the first
+    trigram of a word and end at the last trigram of a word. A best run
+    starts and ends on a trigram of ``A`` (trimming others never lowers the
+    ratio), so only those ends are tried.
+    """
+    per_word = trigram_words(text)
+    a = len(phrase_set)
+    if a == 0 or not per_word:
+        return 0.0
+    best = 0.0
+    if strict:
+        for s in range(len(per_word)):
+            run: set[str] = set()
+            for e in range(s, len(per_word)):
+                run.update(per_word[e])
+                shared = len(run & phrase_set)
+                if shared:
+                    best = max(best, shared / (a + len(run) - shared))
+        return best
+    seq = [g for w in per_word for g in w]
+    hits = [i for i, g in enumerate(seq) if g in phrase_set]
+    for s in hits:
+        run = set()
+        shared = 0
+        for j in range(s, len(seq)):
+            g = seq[j]
+            if g not in run:
+                run.add(g)
+                if g in phrase_set:
+                    shared += 1
+            if g in phrase_set:
+                best = max(best, shared / (a + len(run) - shared))
+    return best
