@@ -109,27 +109,41 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"(?U)^\s*$")
 
 
-def word_similarity(phrase_set: set[str], text: str | None, strict: bool = False) -> float:
+def word_similarity(phrase_set: set[str], text: str | None, strict: bool = False,
+                    at_least: float = 0.0) -> float:
     """Best ``|A ∩ R| / |A ∪ R|`` over contiguous runs ``R`` of ``text``'s trigram sequence.
 
     ``A`` is ``phrase_set``. With ``strict`` a run must start at the first
     trigram of a word and end at the last trigram of a word. A best run
     starts and ends on a trigram of ``A`` (trimming others never lowers the
-    ratio), so only those ends are tried.
+    ratio), so only those ends are tried. With ``at_least`` > 0 the result is
+    exact when it reaches ``at_least``: a run holding more than
+    ``|A| / at_least - |A|`` trigrams outside ``A`` cannot reach it, so runs
+    stop growing there.
     """
     per_word = trigram_words(text)
     a = len(phrase_set)
     if a == 0 or not per_word:
         return 0.0
+    max_extra = a / at_least - a if at_least > 0 else float("inf")
     best = 0.0
     if strict:
         for s in range(len(per_word)):
+            if not any(g in phrase_set for g in per_word[s]):
+                continue
             run: set[str] = set()
+            shared = 0
             for e in range(s, len(per_word)):
-                run.update(per_word[e])
-                shared = len(run & phrase_set)
+                for g in per_word[e]:
+                    if g not in run:
+                        run.add(g)
+                        if g in phrase_set:
+                            shared += 1
+                extra = len(run) - shared
+                if extra > max_extra:
+                    break
                 if shared:
-                    best = max(best, shared / (a + len(run) - shared))
+                    best = max(best, shared / (a + extra))
         return best
     seq = [g for w in per_word for g in w]
     hits = [i for i, g in enumerate(seq) if g in phrase_set]
@@ -142,6 +156,8 @@ def word_similarity(phrase_set: set[str], text: str | None, strict: bool = False
                 run.add(g)
                 if g in phrase_set:
                     shared += 1
+                elif len(run) - shared > max_extra:
+                    break
             if g in phrase_set:
                 best = max(best, shared / (a + len(run) - shared))
     return best
