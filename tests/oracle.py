@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["staff", "part_links", "rentals", "readings", "row_changes", "tags", "tag_requests",
-          "fortune_lines", "printer_docs", "category_paths", "statement_log", "lock_requests"]
+          "fortune_lines", "printer_docs", "category_paths", "statement_log", "lock_requests", "part", "lineitem"]
 
 
 def duck(base: str):
