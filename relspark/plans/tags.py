@@ -17,7 +17,7 @@ from relspark.functions.text import is_blank, lookup_form, trigram_set
 from relspark.operators.ordering import number_rows
 from relspark.operators.similarity import similar_pairs
 from relspark.session import work_path
-from relspark.sources.tables import SCHEMAS, read_table, read_written, write_table
+from relspark.sources.tables import read_table, read_written, write_table
 
 MAX_NAME_LENGTH = 50
 
@@ -127,7 +127,7 @@ def tag_get_or_create(spark: SparkSession, base: str, out: str | None = None,
     """
     out = out or work_path(spark, "tag_get_or_create")
     tags = _tags(spark, base) if tags is None else tags
-    result, dictionary, rejected = get_or_create(tags, requested_names(_requests(spark, base)))
+    result, _, rejected = get_or_create(tags, requested_names(_requests(spark, base)))
     write_table(result, f"{out}/result")
     write_table(rejected, f"{out}/rejected")
     written = read_written(spark, f"{out}/result", result.schema)
@@ -188,5 +188,3 @@ s AS (SELECT n.name, t.tag_id,
       FROM n, t)
 SELECT name, tag_id, similarity FROM s WHERE similarity >= 0.3
 """
-
-TAGS_SCHEMA = SCHEMAS["tags"]

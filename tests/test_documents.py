@@ -12,7 +12,7 @@ import pytest
 
 from relspark.functions.json_doc import canonical_text
 from relspark.plans import printers, profiles, readings, staff_documents, staff_keys
-from tests import xml_reference
+from tests import xml_plain
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -159,12 +159,12 @@ def test_table_sizes(spark, base):
 def test_printers(spark, base):
     docs = _rows(base, "printer_docs", "doc_id, doc")
     assert sorted(tuple(r) for r in printers.printer_fields(spark, base).collect()) == \
-        sorted(xml_reference.fields(i, d) for i, d in docs)
+        sorted(xml_plain.fields(i, d) for i, d in docs)
     assert sorted(tuple(r) for r in printers.printer_jobs(spark, base).collect()) == \
-        sorted(j for i, d in docs for j in xml_reference.jobs(i, d))
+        sorted(j for i, d in docs for j in xml_plain.jobs(i, d))
     owners = Counter()
     for i, d in docs:
-        for o in {j[3] for j in xml_reference.jobs(i, d)}:
+        for o in {j[3] for j in xml_plain.jobs(i, d)}:
             if o is not None and "user_1" in o.lower():
                 owners[o] += 1
     assert {r.owner: r.docs for r in printers.printer_owner_values(spark, base).collect()} == dict(owners)
