@@ -370,3 +370,59 @@ def readings_compact(spark: SparkSession, base: str, files: int = 8, out: str |
 
 
 READINGS_COMPACT_SQL = "SELECT * FROM readings"
+
+
+# --- further reports -----------------------------------------------------------------
+
+def reading_temperature_histogram(spark: SparkSession, base: str, width: float = 1.0) -> DataFrame:
+    """Valid readings counted by temperature rounded to the nearest multiple of ``width`` degrees."""
+    v = valid_readings(_readings(spark, base))
+    bucket = (F.rint(F.col("temperature").cast("double") / F.lit(width)) * F.lit(width)).alias("bucket")
+    return v.groupBy(bucket).agg(F.count(F.lit(1)).alias("n"))
+
+
+READING_TEMPERATURE_HISTOGRAM_SQL = f"""
+WITH {_VALID_SQL}
+SELECT CAST(round_even(CAST(temperature AS DOUBLE), 0) AS DOUBLE) AS bucket, count(*) AS n FROM valid GROUP BY 1
+"""
+
+
+def sensor_first_last(spark: SparkSession, base: str, nth: int = 3) -> DataFrame:
+    """Per sensor: the first, ``nth`` and last valid reading in event order (ties by reading id).
+
+    The ends are ``min``/``max`` of a struct led by the order keys (partial
+    aggregates); the ``nth`` comes from the salted top-k, so no sensor's rows
+    meet in one task.
+    """
+    v = valid_readings(_readings(spark, base)).select("sensor_id", "event_time", "reading_id", "temperature")
+    key = F.struct("event_time", "reading_id", "temperature")
+    ends = v.groupBy("sensor_id").agg(F.min(key).alias("_f"), F.max(key).alias("_l"), F.count(F.lit(1)).alias("n"))
+    order = [F.col("event_time").asc(), F.col("reading_id").asc()]
+    nth_row = (top_k_per_group(v, ["sensor_id"], order, nth, salt_cols=["reading_id"])
+               .where(F.col("pos") == nth).select("sensor_id", F.col("reading_id").alias("nth_reading_id")))
+    return (ends.join(nth_row, "sensor_id", "left")
+            .select("sensor_id", "n", F.col("_f.reading_id").alias("first_reading_id"),
+                    F.col("_f.temperature").alias("first_temperature"), "nth_reading_id",
+                    F.col("_l.reading_id").alias("last_reading_id"), F.col("_l.temperature").alias("last_temperature")))
+
+
+SENSOR_FIRST_LAST_SQL = f"""
+WITH {_VALID_SQL},
+w AS (SELECT sensor_id,
+        count(*) OVER s AS n,
+        first_value(reading_id) OVER s AS first_reading_id, first_value(temperature) OVER s AS first_temperature,
+        nth_value(reading_id, 3) OVER s AS nth_reading_id,
+        last_value(reading_id) OVER s AS last_reading_id, last_value(temperature) OVER s AS last_temperature
+      FROM valid WINDOW s AS (PARTITION BY sensor_id ORDER BY event_time, reading_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT DISTINCT * FROM w
+"""
+
+
+def reading_surplus_copies(spark: SparkSession, base: str) -> DataFrame:
+    """The redelivered copies beyond the first of every distinct reading row (multiset difference)."""
+    r = _readings(spark, base)
+    return r.exceptAll(r.distinct())
+
+
+READING_SURPLUS_COPIES_SQL = "SELECT * FROM readings EXCEPT ALL SELECT DISTINCT * FROM readings"
