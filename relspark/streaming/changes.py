@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from relspark.plans.changes import KEY, VALID_OPS, latest_state
 from relspark.session import work_path
 from relspark.sources.tables import SCHEMAS
-from relspark.streaming.common import earlier_batches, read_batches, read_stream, run_available, write_batch
+from relspark.streaming.common import read_batches, read_stream, run_available, write_batch
 
 LOG_SCHEMA = SCHEMAS["row_changes"]
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
@@ -19,22 +19,20 @@ def ingest_change_log(spark: SparkSession, source: str, out: str, checkpoint: st
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``source`` into ``out/clean`` (one row per valid seq, by table) and ``out/quarantine``.
 
-    A row whose ``seq`` an earlier batch already wrote is a replay and is
-    dropped; rows with an invalid op are quarantined with their values.
+    Two queries share the source. The clean one drops replays with the
+    stream's own deduplication state on ``seq`` (kept in its checkpoint), so
+    a batch never rereads what earlier batches wrote; the other quarantines
+    rows with an invalid op, values unchanged.
     """
     clean_path, bad_path = f"{out}/clean", f"{out}/quarantine"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        valid = F.col("op").isin(*VALID_OPS)
-        write_batch(batch.where(~valid | F.col("op").isNull()), bad_path, batch_id)
-        good = batch.where(valid).dropDuplicates(["seq"])
-        seen = earlier_batches(spark, clean_path, LOG_SCHEMA, batch_id)
-        if seen is not None:
-            good = good.join(seen.select("seq"), "seq", "left_anti")
-        write_batch(good, clean_path, batch_id, partition_by=["table_name"])
-
+    ckpt = checkpoint or f"{out}/_checkpoint"
+    valid = F.col("op").isin(*VALID_OPS)
     stream = read_stream(spark, source, LOG_SCHEMA, max_files_per_trigger)
-    run_available(stream, on_batch, checkpoint or f"{out}/_checkpoint")
+    run_available(stream.where(~valid | F.col("op").isNull()),
+                  lambda batch, batch_id: write_batch(batch, bad_path, batch_id), f"{ckpt}/quarantine")
+    run_available(stream.where(valid).dropDuplicates(["seq"]),
+                  lambda batch, batch_id: write_batch(batch, clean_path, batch_id, partition_by=["table_name"]),
+                  f"{ckpt}/clean")
     return read_batches(spark, clean_path, LOG_SCHEMA).select(*LOG_COLUMNS)
 
 
