@@ -27,12 +27,22 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int, keys: Sequence[st
     return df.where(uniform(seed, keys) < F.lit(float(fraction)))
 
 
+TOP_K_LIMIT = 100_000
+
+
 def sample_exact(df: DataFrame, n: int, seed: int, keys: Sequence[str]) -> DataFrame:
-    """Exactly ``min(n, count)`` distinct rows, every row equally likely."""
+    """Exactly ``min(n, count)`` distinct rows, every row equally likely.
+
+    Rows are ranked by a hash of ``(seed, key)``. A small ``n`` is a top-k
+    (each task keeps its best ``n``); a large one is the range-partitioned
+    numbering, so no single task gathers ``n`` rows.
+    """
     if n < 0:
         raise ValueError("sample size must not be negative")
     order = [uniform(seed, keys).asc(), *[F.col(k).asc() for k in keys]]
-    return df.orderBy(*order).limit(n)
+    if n <= TOP_K_LIMIT:
+        return df.orderBy(*order).limit(n)
+    return number_rows(df, order, out="_rn").where(F.col("_rn") <= n).drop("_rn")
 
 
 def sample_per_group(df: DataFrame, sizes: DataFrame, group: str, seed: int,
