@@ -312,3 +312,26 @@ def staff_offboard_cascade(spark: SparkSession, base: str, user: str = "offboard
     write_table(staff.where(~retired), f"{out}/staff")
     write_table(rentals.join(gone, rentals["staff_id"] == gone["emp_id"], "left_anti"), f"{out}/rentals")
     return read_written(spark, f"{out}/archive").select("source", "row_id", "deleted_at", "deleted_by")
+
+
+def hash_partition(key, modulus: int) -> "F.Column":
+    """Hash partition number ``0..modulus-1`` of ``key``; a NULL key goes to partition 0."""
+    return F.when(key.isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(key), F.lit(modulus))).cast("int")
+
+
+def staff_hash_partitions(spark: SparkSession, base: str, modulus: int = 4, out: str | None = None) -> DataFrame:
+    """Spread staff rows over ``modulus`` hash partitions of ``manager_id`` and report each partition.
+
+    The table is written partitioned by the remainder; the job returns the
+    rows and distinct keys of every partition, read back from what it wrote.
+    """
+    if modulus <= 0:
+        raise ValueError("modulus must be positive")
+    out = out or work_path(spark, "staff_hash_partitions")
+    staff = read_table(spark, base, "staff")
+    labelled = staff.withColumn("remainder", hash_partition(F.col("manager_id"), modulus))
+    write_table(labelled, out, partition_by=["remainder"])
+    back = read_written(spark, out, labelled.schema)
+    return back.groupBy("remainder").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.countDistinct("manager_id").alias("keys"))

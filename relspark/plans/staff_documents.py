@@ -55,3 +55,20 @@ def staff_profile_normalize(spark: SparkSession, base: str) -> DataFrame:
     """Every valid profile in one canonical compact text form (NULL when invalid)."""
     staff = read_table(spark, base, "staff").select("emp_id", "profile")
     return staff.select("emp_id", canonical_json(F.col("profile")).alias("profile_canonical"))
+
+
+def staff_profile_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid profile object as ``(emp_id, key, value)`` rows, the last of a repeated key winning.
+
+    The document is parsed once into a VARIANT and its top-level fields are
+    exploded in the JVM; values are JSON text for nested values and plain
+    text for strings.
+    """
+    allow_duplicate_keys(spark)
+    staff = read_table(spark, base, "staff").select("emp_id", "profile")
+    v, valid = parse_object(F.col("profile"))
+    objects = staff.select("emp_id", F.when(valid, v).alias("_v")).where(F.col("_v").isNotNull())
+    as_map = F.try_variant_get(F.col("_v"), "$", "map<string, variant>")
+    entries = objects.select("emp_id", F.explode(as_map).alias("key", "_val"))
+    text = F.coalesce(F.try_variant_get(F.col("_val"), "$", "string"), F.to_json(F.col("_val")))
+    return entries.select("emp_id", "key", F.when(F.schema_of_variant("_val") != "VOID", text).alias("value"))

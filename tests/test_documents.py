@@ -186,3 +186,25 @@ def test_daily_quantiles(spark, base):
             ranks = [k + 1 for k, x in enumerate(vals) if x == v]
             assert ranks
             assert min(abs(k - q * len(vals)) for k in ranks) <= 0.01 * len(vals) + 1
+
+
+def test_profile_entries(spark, base):
+    want = []
+    for emp_id, doc in _rows(base, "staff", "emp_id, profile"):
+        obj = _profile(doc)
+        if obj is not None:
+            want += [(emp_id, k, _text(v)) for k, v in obj.items()]
+    got = sorted(tuple(r) for r in staff_documents.staff_profile_entries(spark, base).collect())
+    assert got == sorted(want)
+
+
+def test_hash_partitions(spark, base):
+    from relspark.plans import staff
+    got = {r.remainder: (r.rows, r.keys) for r in staff.staff_hash_partitions(spark, base, modulus=4).collect()}
+    rows = _rows(base, "staff", "manager_id")
+    assert sum(v[0] for v in got.values()) == len(rows)
+    assert set(got) <= {0, 1, 2, 3}
+    assert sum(v[1] for v in got.values()) == len({m for (m,) in rows if m is not None})
+    labels = staff.hash_partition(staff.F.col("manager_id"), 4)
+    df = spark.createDataFrame([(None,), (7,)], "manager_id bigint").select(labels.alias("r")).collect()
+    assert df[0].r == 0
