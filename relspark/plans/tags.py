@@ -188,3 +188,25 @@ s AS (SELECT n.name, t.tag_id,
       FROM n, t)
 SELECT name, tag_id, similarity FROM s WHERE similarity >= 0.3
 """
+
+
+def uuid_fields(u) -> dict:
+    """Version, variant and node fields of a hyphenated UUID text column."""
+    version = F.conv(F.substring(u, 15, 1), 16, 10).cast("int")
+    variant_bits = F.shiftright(F.conv(F.substring(u, 20, 1), 16, 10).cast("int"), 2)
+    return {"version": version,
+            "variant": F.when(variant_bits == 2, "rfc4122").when(variant_bits == 3, "reserved")
+                        .otherwise("ncs"),
+            "multicast": (F.conv(F.substring(u, 25, 2), 16, 10).cast("int").bitwiseAND(F.lit(1)) == 1)}
+
+
+def tag_uuid_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Decode the tags' name-based keys and count them by version, variant and multicast bit.
+
+    Every key should be version 5 with the RFC 4122 variant; any other group
+    points at keys made another way.
+    """
+    keys = tag_uuid_keys(spark, base)
+    fields = uuid_fields(F.col("uuid"))
+    return (keys.select(*[c.alias(n) for n, c in fields.items()])
+            .groupBy("version", "variant", "multicast").agg(F.count(F.lit(1)).alias("keys")))

@@ -123,3 +123,12 @@ def test_dimension_stream_survives_restart(spark, base):
             wanted.add(name)
     assert set(names) == wanted
     assert all(tags.get(n, i) == i for i, n, _ in first)
+
+
+def test_uuid_audit(spark, base):
+    want = Counter()
+    for _, name in _rows(base, "tags", "tag_id, name"):
+        u = uuid.uuid5(uuid.NAMESPACE_DNS, name)
+        want[(u.version, "rfc4122" if u.variant == uuid.RFC_4122 else "other", bool(u.node >> 40 & 1))] += 1
+    got = {(r.version, r.variant, r.multicast): r.keys for r in T.tag_uuid_audit(spark, base).collect()}
+    assert got == dict(want)
