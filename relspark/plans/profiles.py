@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relspark.functions.time import local_date
-from relspark.operators.ordering import top_k_per_group
+from relspark.operators.ordering import number_rows, top_k_per_group
 from relspark.sources.tables import LAB_TABLES, read_table
 
 STAFF_SCALAR_COLUMNS = ["emp_id", "name", "department", "salary", "employment_status", "manager_id", "hired_on"]
@@ -151,3 +151,24 @@ SELECT call_id, started_at FROM statement_log
 WHERE started_at >= TIMESTAMPTZ '2024-12-31 00:00:00+00' - INTERVAL 7 DAY
   AND started_at < TIMESTAMPTZ '2024-12-31 00:00:00+00'
 """
+
+
+def statement_log_page(spark: SparkSession, base: str, page: int = 3, page_size: int = 50) -> DataFrame:
+    """One page of the statement log in start order (ties by call id), pages numbered from 1.
+
+    Rows are numbered with the range-partitioned numbering and the page is a
+    filter on that number, so a deep page costs the same as the first.
+    """
+    if page < 1 or page_size < 1:
+        raise ValueError("page and page_size must be positive")
+    log = read_table(spark, base, "statement_log").select("call_id", "userid", "started_at", "exec_ms")
+    numbered = number_rows(log, [F.col("started_at").asc(), F.col("call_id").asc()], out="position")
+    first = (page - 1) * page_size + 1
+    return numbered.where(F.col("position").between(first, first + page_size - 1)).select(
+        "position", "call_id", "userid", "started_at", "exec_ms")
+
+
+STATEMENT_LOG_PAGE_SQL = """
+SELECT row_number() OVER (ORDER BY started_at, call_id) AS position, call_id, userid, started_at, exec_ms
+FROM statement_log ORDER BY started_at, call_id LIMIT 50 OFFSET 100
+"""

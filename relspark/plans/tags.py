@@ -210,3 +210,13 @@ def tag_uuid_audit(spark: SparkSession, base: str) -> DataFrame:
     fields = uuid_fields(F.col("uuid"))
     return (keys.select(*[c.alias(n) for n, c in fields.items()])
             .groupBy("version", "variant", "multicast").agg(F.count(F.lit(1)).alias("keys")))
+
+
+def tag_requested_known(spark: SparkSession, base: str) -> DataFrame:
+    """Names that are both in the dictionary and requested (set intersection, exact text)."""
+    known = _tags(spark, base).select("name")
+    requested = _requests(spark, base).select("name").where(F.col("name").isNotNull())
+    return known.intersect(requested)
+
+
+TAG_REQUESTED_KNOWN_SQL = "SELECT name FROM tags INTERSECT SELECT name FROM tag_requests WHERE name IS NOT NULL"
