@@ -27,22 +27,45 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int, keys: Sequence[st
     return df.where(uniform(seed, keys) < F.lit(float(fraction)))
 
 
-TOP_K_LIMIT = 100_000
+KEY_BITS = 62
+SLICE_BITS = 16
+RANKED_ROWS = 10_000
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, keys: Sequence[str]) -> DataFrame:
-    """Exactly ``min(n, count)`` distinct rows, every row equally likely.
+def take_smallest(df: DataFrame, key: Column, n: int, ties: Sequence[str]) -> DataFrame:
+    """The ``n`` rows with the smallest ``key``, a whole number from 0 to below 2^62; ``ties`` break ties.
 
-    Rows are ranked by a hash of ``(seed, key)``. A small ``n`` is a top-k
-    (each task keeps its best ``n``); a large one is the range-partitioned
-    numbering, so no single task gathers ``n`` rows.
+    Rows are counted by slices of the key's range. Slices that fit as a whole are taken unsorted; the one where
+    the cut falls is sliced again until it is small, and only its rows are ranked. The driver reads at most
+    65,536 counts a time, whatever ``n`` is.
     """
+    rows = df.withColumn("_key", key.cast("long"))
+    if n <= 0:
+        return df.limit(0)
+    low, shift, left = 0, KEY_BITS, n
+    while shift > 0:
+        width = min(SLICE_BITS, shift)
+        part = rows.where((F.col("_key") >= low) & (F.col("_key") < low + (1 << shift)))
+        shift -= width
+        counts = part.groupBy(F.shiftright("_key", shift).alias("slice")).count().toArrow().to_pylist()
+        for c in sorted(counts, key=lambda c: c["slice"]):
+            if c["count"] > left:
+                low = c["slice"] << shift
+                break
+            left -= c["count"]
+        else:
+            return df  # there are no more than n rows
+        if c["count"] <= RANKED_ROWS:
+            break
+    edge = rows.where((F.col("_key") >= low) & (F.col("_key") < low + (1 << shift)))
+    return rows.where(F.col("_key") < low).union(edge.orderBy("_key", *ties).limit(left)).drop("_key")
+
+
+def sample_exact(df: DataFrame, n: int, seed: int, keys: Sequence[str]) -> DataFrame:
+    """Exactly ``min(n, count)`` distinct rows, every row equally likely: those with the smallest hashes."""
     if n < 0:
         raise ValueError("sample size must not be negative")
-    order = [uniform(seed, keys).asc(), *[F.col(k).asc() for k in keys]]
-    if n <= TOP_K_LIMIT:
-        return df.orderBy(*order).limit(n)
-    return number_rows(df, order, out="_rn").where(F.col("_rn") <= n).drop("_rn")
+    return take_smallest(df, uniform(seed, keys) * F.lit(float(1 << 53)), n, keys)
 
 
 def sample_per_group(df: DataFrame, sizes: DataFrame, group: str, seed: int,
