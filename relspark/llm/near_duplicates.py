@@ -25,10 +25,10 @@ from relspark.session import cut
 from relspark.sources.tables import read_table
 
 SHINGLE = 5
-ROWS = 4
-BANDS = 32
+ROWS = 10
+BANDS = 80
 SAMPLES = ROWS * BANDS
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
 SKETCH_BITS = 64 * SKETCH_WORDS
 
 _SETS = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
@@ -92,14 +92,13 @@ def _lists(rows: np.ndarray) -> pa.Array:
 
 
 def most_flips(similarity: float) -> int:
-    """Differing sketch bits that a pair of this similarity exceeds with a chance below one in a billion.
+    """Differing sketch bits that a pair of this similarity exceeds with a chance below one in a million.
 
-    Each MinHash sample differs with chance 1 - similarity and then flips at most two bits.
+    Each MinHash sample differs with chance 1 - similarity and then flips two bits, some of them back.
     """
-    miss = 1 - similarity
-    differing = SAMPLES * miss + 6.5 * (SAMPLES * miss * similarity) ** 0.5 + 2
-    filled = SKETCH_BITS / 2 * (1 - np.exp(-4 * differing / SKETCH_BITS))
-    return int(min(2 * differing, filled + 6.5 * (SKETCH_BITS / 4) ** 0.5))
+    miss = SAMPLES * (1 - similarity)
+    flips = 2 * (miss + 5 * (miss * similarity) ** 0.5)
+    return int(SKETCH_BITS / 2 * (1 - np.exp(-2 * flips / SKETCH_BITS)) + 4 * flips * (2 / SKETCH_BITS) ** 0.5)
 
 
 def _confirm(percent: int):
@@ -140,7 +139,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     reachable over links; ``kept`` marks that document. A text of fewer than five words is one shingle. A null
     or blank text has none and stands alone. An empty table gives an empty result.
 
-    The bands miss a pair at 80 % similarity with a chance of about 5 in 100 million, above that less.
+    Bands and sketches miss a pair at 85 % similarity with a chance of about one in a million, and one at
+    exactly 80 % with a chance of about one in 10,000.
     """
     docs = docs.select("doc_id", "text")
     sets = cut(docs.mapInArrow(_describe, _SETS))
