@@ -52,20 +52,16 @@ class PhraseIndex:
         named = named.reshape(n, width) + 1  # 0 ends a string
         kinds = len(self.phrases) + 1
         text = np.column_stack([named, np.zeros(n, np.int64)])
-        rank = np.zeros(n, np.int64)
-        ranks = [rank]
-        for column in range(width - 1, -1, -1):
-            _, rank = np.unique(named[:, column] * (n * width + 1) + rank, return_inverse=True)
-            rank = rank + 1
-            ranks.insert(0, rank)
-        keys = np.column_stack([text[:, c] * (n * width + 2) + (ranks[c + 1] if c < width else 0)
-                                for c in range(width + 1)]).ravel()
-        order = np.argsort(keys, kind="stable")
+        rank = np.zeros_like(text)
+        for _ in range(width):  # each round sorts the suffixes by one phrase more
+            after = np.column_stack([rank[:, 1:], np.zeros(n, np.int64)])
+            rank = np.unique(text * (text.size + 1) + after, return_inverse=True)[1].reshape(text.shape) + 1
+            rank[:, -1] = 0
+        order = np.argsort(rank.ravel(), kind="stable")
         before = np.column_stack([np.zeros(n, np.int64), text[:, :-1]]).ravel()
         self.transform = Wavelet(before[order], kinds)
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text.ravel(), minlength=kinds))])
-        sorted_keys = keys[order]
-        starts = np.flatnonzero(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]]))
+        starts = np.flatnonzero(np.diff(rank.ravel()[order], prepend=-1))
         least = np.minimum.reduceat(np.repeat(owners, width + 1)[order], starts)
         self.least = np.repeat(least, np.diff(np.append(starts, len(order))))
 
