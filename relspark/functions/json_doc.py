@@ -21,9 +21,15 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
 
 
 def parse_object(doc: Column) -> tuple[Column, Column]:
-    """``(variant, valid)`` where ``valid`` is true only for a well-formed JSON object."""
+    """``(variant, valid)`` where ``valid`` is true only for a text that is one well-formed JSON object.
+
+    The parser stops at the end of the first value. Text behind it shows when the document is read as the only
+    element of an array and as the only value of an object.
+    """
     v = F.try_parse_json(doc)
-    valid = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    alone = (F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"d":'), doc, F.lit("}"))).isNotNull())
+    valid = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<") & alone, F.lit(False))
     return v, valid
 
 

@@ -6,12 +6,20 @@ zone as an argument so a job gives the same days on any session.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
 
+def instant(text: str) -> datetime:
+    """An ISO date-time text read as UTC when it names no zone."""
+    t = datetime.fromisoformat(text)
+    return t if t.tzinfo else t.replace(tzinfo=timezone.utc)
+
+
 def _floor_div(a: Column, b: int) -> Column:
     return F.floor(a / F.lit(b)).cast("long")
 

@@ -17,14 +17,23 @@ PRINTER_SCHEMA = ("_id string, name string, ip string, model string, "
                   "jobs struct<job: array<struct<_id: string, owner: string, pages: string, color: string>>>, "
                   "_corrupt_record string")
 
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
+
+_REST = r"(?:\s|<!--[\s\S]*?-->)*$"
+
+
+def ends_with_root(doc: Column) -> Column:
+    """True when only white space and comments follow the printer element; the parser doesn't read on."""
+    end = F.locate("</printer", doc)
+    return F.when(end > 0, F.substring(doc, end + len("</printer"), F.length(doc)).rlike(r"^\s*>" + _REST)).otherwise(
+        doc.rlike("/>" + _REST))
 
 
 def parse_printers(docs: DataFrame) -> DataFrame:
     """``(doc_id, valid, x)`` where ``x`` is the parsed printer struct (NULL when invalid)."""
     x = F.from_xml(F.col("doc"), PRINTER_SCHEMA, XML_OPTIONS)
-    parsed = docs.select("doc_id", x.alias("x"))
-    valid = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
+    parsed = docs.select("doc_id", x.alias("x"), ends_with_root(F.col("doc")).alias("ends"))
+    valid = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull() & F.col("ends")
     return parsed.select("doc_id", F.coalesce(valid, F.lit(False)).alias("valid"),
                          F.when(valid, F.col("x")).alias("x"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relspark.functions.time import local_date
+from relspark.functions.time import instant, local_date
 from relspark.operators.ordering import number_rows, top_k_per_group
 from relspark.sources.tables import LAB_TABLES, read_table
 
@@ -141,7 +141,7 @@ def statements_trailing_window(spark: SparkSession, base: str, at: str = "2024-1
                                length_days: int = 7) -> DataFrame:
     """Statements started in ``[at - length, at)``; ``at`` is read as UTC."""
     log = read_table(spark, base, "statement_log")
-    end = F.to_utc_timestamp(F.lit(at).cast("timestamp_ntz"), "UTC")
+    end = F.lit(instant(at))
     start = end - F.make_dt_interval(F.lit(length_days))
     return log.where((F.col("started_at") >= start) & (F.col("started_at") < end)).select("call_id", "started_at")
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relspark.operators.graph import reach
-from relspark.operators.ordering import ntile_of, number_rows, rank_rows, running_sums
+from relspark.operators.ordering import broadcast_if_small, ntile_of, number_rows, rank_rows, running_sums
 from relspark.session import work_path
 from relspark.sources.tables import read_table, read_written, write_table
 
@@ -115,13 +115,21 @@ WHERE certifications IS NOT NULL
 """
 
 
+def _mean_cents(total: Column, n: Column) -> Column:
+    """``total / n`` of a decimal sum, rounded once, half away from zero, to cents."""
+    cents = (total * 100).cast("decimal(30,0)")
+    halves = F.abs(cents).cast("long") * 2 + n
+    rounded = (halves - F.pmod(halves, F.nullif(n * 2, F.lit(0)))) / (n * 2)
+    return ((F.signum(cents.cast("double")) * rounded).cast("decimal(16,0)") / 100).cast("decimal(14,2)")
+
+
 def staff_department_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Salary count, total and rounded mean per department, plus a grand total row."""
     staff = read_table(spark, base, "staff").select("department", "salary")
     rolled = staff.rollup("department").agg(
         F.count("salary").alias("n"),
         F.sum("salary").cast("decimal(20,2)").alias("total"),
-        F.round(F.avg("salary"), 2).cast("decimal(14,2)").alias("avg_salary"),
+        _mean_cents(F.sum("salary"), F.count("salary")).alias("avg_salary"),
         F.grouping("department").alias("_g"))
     return rolled.select("department", (F.col("_g") == 1).alias("is_total"), "n", "total", "avg_salary")
 
@@ -129,7 +137,8 @@ def staff_department_rollup(spark: SparkSession, base: str) -> DataFrame:
 STAFF_DEPARTMENT_ROLLUP_SQL = """
 SELECT department, grouping(department) = 1 AS is_total, count(salary) AS n,
        CAST(sum(salary) AS DECIMAL(20,2)) AS total,
-       CAST(round(avg(salary), 2) AS DECIMAL(14,2)) AS avg_salary
+       CAST(sign(sum(salary)) * ((2 * abs(CAST(sum(salary) * 100 AS BIGINT)) + count(salary)) // (2 * count(salary))) / 100
+            AS DECIMAL(14,2)) AS avg_salary
 FROM staff GROUP BY ROLLUP (department)
 """
 
@@ -183,14 +192,15 @@ def salary_compare_department(spark: SparkSession, base: str) -> DataFrame:
     """Each salary's share of its department total and distance from the department mean."""
     staff = (read_table(spark, base, "staff").select("emp_id", "department", "salary")
              .where(F.col("salary").isNotNull()))
-    dept = staff.groupBy("department").agg(F.sum("salary").alias("_t"), F.avg("salary").alias("_m"))
-    dept = dept.withColumnRenamed("department", "_d")
+    dept = staff.groupBy("department").agg(
+        F.sum("salary").alias("_t"), (F.sum("salary").cast("double") / F.count(F.lit(1))).alias("_m"))
+    dept = broadcast_if_small(dept.withColumnRenamed("department", "_d"))
     joined = staff.join(dept, staff["department"].eqNullSafe(dept["_d"]))
     return joined.select(
         "emp_id",
         F.when(F.col("_t") == 0, F.lit(None))
          .otherwise(F.col("salary").cast("double") / F.col("_t").cast("double")).alias("share"),
-        (F.col("salary").cast("double") - F.col("_m").cast("double")).alias("diff_from_avg"))
+        (F.col("salary").cast("double") - F.col("_m")).alias("diff_from_avg"))
 
 
 SALARY_COMPARE_DEPARTMENT_SQL = """
@@ -335,3 +345,17 @@ def staff_hash_partitions(spark: SparkSession, base: str, modulus: int = 4, out:
     back = read_written(spark, out, labelled.schema)
     return back.groupBy("remainder").agg(F.count(F.lit(1)).alias("rows"),
                                          F.countDistinct("manager_id").alias("keys"))
+
+
+def staff_team_rosters(spark: SparkSession, base: str) -> DataFrame:
+    """Number and names of every manager's direct reports, the names joined in employee order."""
+    team = read_table(spark, base, "staff").where("manager_id is not null")
+    return team.groupBy("manager_id").agg(
+        F.count(F.lit(1)).alias("team_size"),
+        F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY emp_id)").alias("roster"))
+
+
+STAFF_TEAM_ROSTERS_SQL = """
+SELECT manager_id, count(*) AS team_size, string_agg(name, ', ' ORDER BY emp_id) AS roster
+FROM staff WHERE manager_id IS NOT NULL GROUP BY 1
+"""

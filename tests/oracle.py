@@ -10,7 +10,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["staff", "part_links", "rentals", "readings", "row_changes", "tags", "tag_requests",
-          "fortune_lines", "printer_docs", "category_paths", "statement_log", "lock_requests", "part", "lineitem"]
+          "fortune_lines", "printer_docs", "category_paths", "statement_log", "lock_requests", "part", "lineitem",
+          "stock_snapshots", "orders", "customer", "supplier", "nation", "region"]
 
 
 def duck(base: str):

@@ -17,7 +17,7 @@ def parse(doc):
 
 
 def _text(el):
-    return None if el is None else (el.text or "").strip()
+    return None if el is None else (el.text or "")
 
 
 def fields(doc_id, doc):
