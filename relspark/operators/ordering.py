@@ -13,7 +13,7 @@ each task bounded even when one group holds a third of the rows:
    table gives each block the totals of the earlier blocks of its group.
 4. Rows join their block on ``(partition, group)``: a key never covers more
    than one partition, so the join is never skewed. The block table is
-   broadcast only after its row count is checked.
+   broadcast only after its size is measured.
 """
 
 from __future__ import annotations
@@ -22,17 +22,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relspark.session import cut
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+BROADCAST_MAX_BYTES = 64 << 20
+ROW_BYTES = 16
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only when the values of ``df`` are measured to hold at most ``max_bytes``."""
+    size = F.lit(ROW_BYTES)
+    for field in df.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.octet_length(value), F.lit(0)) + 8
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(value))), F.lit(0)) + 8
+        else:
+            size = size + 8
+    most_rows = max_bytes // ROW_BYTES  # more rows can't fit, so no more need to be read
+    total = df.select(size.cast("long").alias("b")).limit(most_rows + 1).agg(F.sum("b")).first()[0]
+    return F.broadcast(df) if (total or 0) <= max_bytes else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:

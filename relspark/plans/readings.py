@@ -22,10 +22,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relspark.operators.ordering import neighbor_values, top_k_per_group
+from relspark.operators.ordering import broadcast_if_small, neighbor_values, top_k_per_group
 from relspark.session import work_path
-from relspark.sources.fs import list_dirs, remove_own
-from relspark.sources.tables import read_table, read_written, write_table
+from relspark.sources.fs import list_dirs, remove_own, stored_bytes
+from relspark.sources.tables import read_table, read_written, table_path, write_table
 from relspark.functions.time import local_month, utc_date
 
 SENTINEL = -999.99
@@ -239,7 +239,7 @@ def reading_band_classes(spark: SparkSession, base: str, classes: DataFrame | No
                            F.explode(F.sequence(F.floor("lo").cast("long"),
                                                 F.floor("hi").cast("long"))).alias("_cell"))
     keyed = r.withColumn("_cell", F.floor("blo").cast("long"))
-    return (keyed.join(cells, "_cell")
+    return (keyed.join(broadcast_if_small(cells), "_cell")
             .where((F.col("lo") <= F.col("blo")) & (F.col("bhi") <= F.col("hi")))
             .select("reading_id", "class_name"))
 
@@ -357,14 +357,16 @@ SELECT *, CAST(date_trunc('month', timezone('America/New_York', event_time)) AS
 """
 
 
-def readings_compact(spark: SparkSession, base: str, files: int = 8, out: str | None = None) -> DataFrame:
-    """Rewrite readings into ``files`` range-partitioned files sorted by sensor and time.
+def readings_compact(spark: SparkSession, base: str, file_bytes: int = 128 << 20,
+                     out: str | None = None) -> DataFrame:
+    """Rewrite readings into range-partitioned files of about ``file_bytes``, sorted by sensor and time.
 
     Writes to a new folder, never over the input, and returns what it reads back.
     """
     out = out or work_path(spark, "readings_compact")
     keys = ["sensor_id", "event_time", "reading_id"]
     r = _readings(spark, base)
+    files = max(1, -(-stored_bytes(spark, table_path(base, "readings")) // file_bytes))
     write_table(r.repartitionByRange(files, *keys).sortWithinPartitions(*keys), out)
     return read_written(spark, out, r.schema)
 

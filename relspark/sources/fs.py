@@ -34,6 +34,12 @@ def remove_own(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(p, True))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files below a folder."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
