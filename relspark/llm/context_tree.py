@@ -71,11 +71,11 @@ def _bit(gram: np.ndarray, bit: int) -> np.ndarray:
 
 @dataclass
 class ContextTree:
-    """Known grams with their log10 chances, and per depth the nodes: keys, chance of a one, trust."""
+    """Known grams with their log10 chances, and per bit and depth the nodes: keys, chance of a one, trust."""
 
     known: np.ndarray
     price: np.ndarray
-    nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    nodes: list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
     def prices(self, gram: np.ndarray) -> np.ndarray:
         """The log10 chance of each gram's byte after its context."""
@@ -92,7 +92,7 @@ class ContextTree:
         for bit in range(8):
             one, seen = np.full(len(gram), 0.5), np.zeros(len(gram), bool)
             for depth in range(DEPTH, -1, -1):
-                keys, ones, trust = self.nodes[depth]
+                keys, ones, trust = self.nodes[bit][depth]
                 if not len(keys):
                     continue
                 wanted = _node(gram, depth, bit)
@@ -106,30 +106,29 @@ class ContextTree:
 
 
 def grow(known: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """Build the tree from sorted distinct grams and how often each occurs."""
-    n = len(known)
-    ones = np.concatenate([_bit(known, b) for b in range(8)]) if n else np.empty(0, np.int64)
-    weight = np.tile(counts.astype(np.float64), 8)
-    mixed = np.full(8 * n, 0.5)
-    nodes: list = [None] * (DEPTH + 1)
-    deeper = None
-    for depth in range(DEPTH, -1, -1):
-        keys, sample, which = np.unique(np.concatenate([_node(known, depth, b) for b in range(8)]) if n else known,
-                                        return_index=True, return_inverse=True)
-        one = np.bincount(which, weight * ones, len(keys))
-        zero = np.bincount(which, weight * (1 - ones), len(keys))
-        alone = _log_gamma(one + 0.5) + _log_gamma(zero + 0.5) - np.log(np.pi) - _log_gamma(one + zero + 1)
-        if deeper is None:
-            total, trust = alone, np.ones(len(keys))
-        else:
-            below = np.bincount(which[deeper[0]], deeper[1], len(keys))
-            total = np.logaddexp(alone, below) - np.log(2)
-            trust = np.exp(alone - np.log(2) - total)
-        chance = (one + 0.5) / (one + zero + 1)
-        mixed = trust[which] * chance[which] + (1 - trust[which]) * mixed
-        nodes[depth] = keys, chance.astype(np.float32), trust.astype(np.float32)
-        deeper = sample, total
-    price = np.log10(np.where(ones == 1, mixed, 1 - mixed)).reshape(8, n).sum(0)
+    """Build the tree from sorted distinct grams and how often each occurs, one bit of the byte at a time."""
+    price, nodes = np.zeros(len(known)), []
+    for bit in range(8):
+        ones = _bit(known, bit)
+        mixed, deeper = np.full(len(known), 0.5), None
+        levels: list = [None] * (DEPTH + 1)
+        for depth in range(DEPTH, -1, -1):
+            keys, sample, which = np.unique(_node(known, depth, bit), return_index=True, return_inverse=True)
+            one = np.bincount(which, counts * ones, len(keys))
+            zero = np.bincount(which, counts * (1 - ones), len(keys))
+            alone = _log_gamma(one + 0.5) + _log_gamma(zero + 0.5) - np.log(np.pi) - _log_gamma(one + zero + 1)
+            if deeper is None:
+                total, trust = alone, np.ones(len(keys))
+            else:
+                below = np.bincount(which[deeper[0]], deeper[1], len(keys))
+                total = np.logaddexp(alone, below) - np.log(2)
+                trust = np.exp(alone - np.log(2) - total)
+            chance = (one + 0.5) / (one + zero + 1)
+            mixed = trust[which] * chance[which] + (1 - trust[which]) * mixed
+            levels[depth] = keys, chance.astype(np.float32), trust.astype(np.float32)
+            deeper = sample, total
+        price += np.log10(np.where(ones == 1, mixed, 1 - mixed))
+        nodes.append(levels)
     return ContextTree(known, price, nodes)
 
 
