@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relspark.llm import words as W
+from relspark.operators.ordering import top_k_per_group
 from relspark.sources.tables import read_table
 
 LABELLED_PER_LANGUAGE = 250
@@ -139,8 +140,8 @@ def learn(texts: pa.Array, languages: list[str]) -> Field:
 def train(labelled: DataFrame, per_language: int = LABELLED_PER_LANGUAGE) -> Field | None:
     """Learn from ``text`` and ``lang`` of at most ``per_language`` rows of each language, chosen by hash."""
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    chosen = top_k_per_group(rows.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")],
+                             per_language, ["doc_id"])
     sample = rows.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").orderBy("doc_id").toArrow()
     return learn(sample["text"].combine_chunks(), sample["lang"].to_pylist()) if sample.num_rows else None
 
