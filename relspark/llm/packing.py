@@ -33,7 +33,7 @@ CAPACITY = 4096
 END_ID = 1
 GROUPS = 256
 SMALL_SHARE = 4
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 
 _cache: dict[int, WordIds] = {}
 
