@@ -2,7 +2,8 @@
 
 Every tree is a sorted array of long bit strings, one per vector: the signs of random projections. A query
 goes down to the vectors that share its longest prefix in each tree. It then goes up in all trees at once,
-one bit a step, until the shared prefixes hold enough candidates, whose exact inner products decide.
+one bit a step, until the shared prefixes hold enough candidates, and at least as many different vectors as
+wanted. Their exact inner products decide.
 """
 
 from __future__ import annotations
@@ -48,23 +49,29 @@ def forest_search(spread: float):
                     low[t, open_] = np.searchsorted(trees[t], prefix[t])
                     high[t, open_] = np.searchsorted(trees[t], prefix[t] + (1 << free))
                 held = (high[:, open_] - low[:, open_]).sum(0)
-                open_ = open_[held < max(spread * len(ids), k + 1)]
+                short = []
+                # The query's own vector may stand in every tree.
+                for i in open_[(held >= spread * len(ids) + TREES) | (free == BITS)]:
+                    q = part[i]
+                    seen = np.zeros(len(ids), bool)
+                    for t in range(TREES):
+                        seen[order[t, low[t, i]:high[t, i]]] = True
+                    near = np.flatnonzero(seen & (ids != query_ids[at + i]))
+                    if len(near) < k and free < BITS:
+                        short.append(i)  # the entries repeat too few vectors
+                        continue
+                    rough = x[near] @ q
+                    if len(near) > k:
+                        margin = 1e-9 * (np.abs(rough).max() + 1e-300)
+                        near = near[rough >= np.partition(rough, len(near) - k)[len(near) - k] - margin]
+                    score = (x[near] * q).sum(1)  # equal vectors get equal sums, whatever their place
+                    top = best(score, ids[near], k)
+                    out[0].append(np.full(len(top), query_ids[at + i]))
+                    out[1].append(ids[near[top]])
+                    out[2].append(score[top])
+                open_ = np.concatenate([open_[held < spread * len(ids) + TREES], np.array(short, np.int64)])
                 if not len(open_):
                     break
-            for i, q in enumerate(part):
-                seen = np.zeros(len(ids), bool)
-                for t in range(TREES):
-                    seen[order[t, low[t, i]:high[t, i]]] = True
-                near = np.flatnonzero(seen & (ids != query_ids[at + i]))
-                rough = x[near] @ q
-                if len(near) > k:
-                    margin = 1e-9 * (np.abs(rough).max() + 1e-300)
-                    near = near[rough >= np.partition(rough, len(near) - k)[len(near) - k] - margin]
-                score = (x[near] * q).sum(1)  # equal vectors get equal sums, whatever their place
-                top = best(score, ids[near], k)
-                out[0].append(np.full(len(top), query_ids[at + i]))
-                out[1].append(ids[near[top]])
-                out[2].append(score[top])
         return tuple(np.concatenate(c) for c in out)
 
     return search

@@ -55,6 +55,17 @@ def test_forest_recall(spark, vectors):
     assert hits >= 0.9 * 900
 
 
+@pytest.mark.parametrize("size", [2, 15, 21, 30, 300])
+def test_forest_fills_small_blocks(size):
+    x = np.random.default_rng(size).standard_normal((size, 12))
+    x[size // 2:] = x[-1]
+    x /= np.sqrt((x * x).sum(1))[:, None]
+    ids = np.arange(size)
+    found = prefix_forest.forest_search(1.5)(ids, x, ids, x, 20)
+    assert np.bincount(found[0], minlength=size).tolist() == [min(20, size - 1)] * size
+    assert not (found[0] == found[1]).any()
+
+
 def test_resampling_keeps_clean_text(spark, sf):
     labels = spark.read.parquet(f"{sf}/labels.parquet")
     kept = {r.doc_id for r in resampling.resampled_documents(spark, sf).collect()}
