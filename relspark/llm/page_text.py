@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from html import unescape
 from math import log
 
@@ -30,6 +30,7 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_PARTS = re.compile(r"[^_-]+")
 _HIDDEN = re.compile(r"""\s(?:hidden|aria-hidden\s*=\s*["']?true)\b""", re.I)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -38,22 +39,47 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "tt", "u", "var", "wbr"}
 #: Elements that never hold article text.
 OUTSIDE = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
-#: Words in a class, id or role that mark such parts in other elements.
+#: Elements that hold the page or the article, whatever their class says.
+WHOLE = {"html", "body", "main", "article"}
+#: A class, id or role made of these words only marks such parts in other elements.
 OUTSIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
                  "comments", "cookie", "cookies", "disclaimer", "footer", "header", "menu", "nav", "navbar",
                  "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social",
                  "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: An element with this share of the page's words is a wrapper, not such a part.
+WRAPPER_SHARE = 0.75
 
 
-def tokens(html: str) -> Iterator[tuple[str, str, str]]:
+def tokens(html: str) -> list[tuple[str, str, str]]:
     """The page as ``(kind, where, text)``: text runs, and tags (``break`` for block tags, ``tag`` for others).
 
     ``where`` names the innermost block element with its class, or the nearest part outside the article.
     """
-    open_: list[tuple[str, str, bool]] = [("", "", False)]
-    at = 0
+    marked: dict[int, int] = {}
+    row = list(_read(html, frozenset(), marked))
+    least = WRAPPER_SHARE * marked.pop(-1)
+    wrappers = {at for at, words in marked.items() if words and words >= least}
+    return list(_read(html, wrappers, {})) if wrappers else row
+
+
+def _read(html: str, wrappers: Set[int], marked: dict[int, int]) -> Iterator[tuple[str, str, str]]:
+    """The tokens, where the class of the elements that begin at ``wrappers`` marks nothing.
+
+    Fills ``marked`` with the number of words in each element marked by its class, by where it begins, and in
+    the page (-1). Words in elements that never hold article text don't count.
+    """
+    open_: list[tuple[str, str, int, bool]] = [("", "", -1, False)]
+    at = words = 0
+
+    def close(place: int) -> None:
+        for _, _, begin, _ in open_[place:]:
+            if begin in marked:
+                marked[begin] = words - marked[begin]
+        del open_[place:]
+
     for m in _TOKEN.finditer(html):
         if m.start() > at:
+            words += 0 if open_[-1][3] else len(html[at:m.start()].split())
             yield "text", open_[-1][1], html[at:m.start()]
         at = m.end()
         tag = (m["tag"] or "").lower()
@@ -63,21 +89,31 @@ def tokens(html: str) -> Iterator[tuple[str, str, str]]:
             place = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
             name = open_[place][1] if place else tag
             if place:
-                del open_[place:]
+                close(place)
         else:
             rest = m["rest"]
-            names = sorted({n for g in _NAMES.findall(rest) for n in re.split(r"[\s_-]+", "".join(g).lower()) if n})
-            drop = tag in OUTSIDE or not OUTSIDE_NAMES.isdisjoint(names) or bool(_HIDDEN.search(rest))
+            whole = [_PARTS.findall(n) for g in _NAMES.findall(rest) for n in "".join(g).lower().split()]
+            names = sorted({n for parts in whole for n in parts})
+            never = tag in OUTSIDE or bool(_HIDDEN.search(rest))
+            listed = (tag not in WHOLE and m.start() not in wrappers
+                      and any(parts and OUTSIDE_NAMES.issuperset(parts) for parts in whole))
+            drop = never or listed
             name = " ".join(["outside" if drop else "in", tag, *names]) if tag not in INLINE or drop else open_[-1][1]
             if tag not in INLINE and open_[-1][0] == "p":
-                open_.pop()  # a block element ends an open paragraph
+                close(len(open_) - 1)  # a block element ends an open paragraph
             if open_[-1][1].startswith("outside"):
                 name = open_[-1][1]
             if tag not in VOID and not rest.endswith("/"):
-                open_.append((tag, name, drop))
+                open_.append((tag, name, m.start(), never or open_[-1][3]))
+                if listed and not open_[-1][3]:
+                    marked[m.start()] = words
         yield "tag" if tag in INLINE else "break", f"{m['end']}{tag} {name}", tag
     if at < len(html):
-        yield "text", open_[-1][1], html[at:].partition("<")[0] if re.match(r"<[a-zA-Z/]", html[at:]) else html[at:]
+        rest = html[at:].partition("<")[0] if re.match(r"<[a-zA-Z/]", html[at:]) else html[at:]
+        words += 0 if open_[-1][3] else len(rest.split())
+        yield "text", open_[-1][1], rest
+    close(1)
+    marked[-1] = words
 
 
 def label_counts(html: str) -> Counter:
@@ -122,7 +158,7 @@ def weight(kind: str, inside: int, seen: int) -> float:
 
 def main_text(html: str, weights: dict[tuple[str, str], float]) -> str:
     """The blocks of the best region, joined by an empty line; empty when no run scores above zero."""
-    row = list(tokens(html))
+    row = tokens(html)
     best, start, end, total, begin = 0.0, 0, 0, 0.0, 0
     for i, (kind, where, text) in enumerate(row):
         score = weights.get((kind, where), 1.0 if kind == "text" else -0.1) * (len(text.split()) if kind == "text" else 1)

@@ -172,6 +172,16 @@ def test_page_text_leaves_out_what_is_no_article(spark, sf):
     assert [r.text for r in page_text.extract(rows).orderBy("page_id").collect()][0] == ""
 
 
+@pytest.mark.parametrize("open_, close", [
+    ('<body class="has-sidebar"><div>', "</div></body>"), ('<body class="no-sidebar"><div>', "</div></body>"),
+    ('<body class="widget"><div>', "</div></body>"), ('<body><article class="post has-header-image">', "</article></body>"),
+    ('<body><div class="with-sidebar">', "</div></body>"), ('<body><div class="widget"><div id="banner">', "</div></div></body>")])
+def test_page_text_keeps_articles_in_wrappers(open_, close):
+    page = f"""<html>{open_}<nav>Home News Sport Weather Contact</nav><p>It rained hard and long last night.</p>
+      <div class="ad">Buy now</div><p>Roads were closed for hours.</p>{close}<footer>(c) us</footer></html>"""
+    assert page_text.main_text(page, {}) == "It rained hard and long last night.\n\nRoads were closed for hours."
+
+
 def test_empty_tables(spark):
     empty = table(spark, ["x"]).where("false")
     assert near_duplicates.near_duplicates(empty).isEmpty()
