@@ -5,7 +5,9 @@ Each byte is eight binary decisions. A node of the tree stands for the decisions
 trusted against its longer contexts; scoring mixes the estimates of all depths by these weights. Texts end with
 a byte that UTF-8 never uses, so the chances of all texts sum to one.
 
-Counts come from the whole training text. The model holds the ``GRAMS`` most frequent byte n-grams.
+Counts come from the whole training text, and all of them stay in the tree. Its deeper levels are built in
+shards, each with all nodes below some contexts of ``SHARD_DEPTH`` bytes; only the levels above these, which
+don't grow with the text, are sent to every task, and the prices of the ``CACHED_GRAMS`` most frequent n-grams.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,9 @@ from relspark.session import cut
 from relspark.sources.tables import read_table
 
 DEPTH = 5
-GRAMS = 1_000_000
+SHARD_DEPTH = 3
+SHARD_GRAMS = 250_000
+CACHED_GRAMS = 4_000_000
 FREQUENT_WORDS = 500_000
 HELD_COUNTS = 2_000_000
 END = 0xFF
@@ -57,42 +62,36 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - np.log(shift)
 
 
+def _contexts(depth: int) -> np.uint64:
+    """Mask of the ``depth`` nearest bytes of context and the decisions so far in a node's key."""
+    return np.uint64((1 << 64) - (1 << 8 * (8 - depth)) | 0xFF)
+
+
 def _node(gram: np.ndarray, depth: int, bit: int) -> np.ndarray:
     """Key of the node that decides bit ``bit`` of the gram's byte after ``depth`` bytes of context."""
-    byte = gram >> np.uint64(56)
-    context = gram << np.uint64(8) & np.uint64((1 << 64) - (1 << 8 * (8 - depth)))
-    decided = np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
-    return W.mix(context ^ W.mix(decided + np.uint64(256 * depth + 256)))
+    decided = np.uint64(1 << bit) | gram >> np.uint64(64 - bit) if bit else np.uint64(1)
+    return gram << np.uint64(8) & _contexts(depth) | decided
 
 
 def _bit(gram: np.ndarray, bit: int) -> np.ndarray:
     return (gram >> np.uint64(63 - bit) & np.uint64(1)).astype(np.int64)
 
 
+#: Per depth the nodes: sorted keys, chance of a one, trust.
+Levels = dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
 @dataclass
 class ContextTree:
-    """Known grams with their log10 chances, and per bit and depth the nodes: keys, chance of a one, trust."""
-
-    known: np.ndarray
-    price: np.ndarray
-    nodes: list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+    levels: Levels
 
     def prices(self, gram: np.ndarray) -> np.ndarray:
         """The log10 chance of each gram's byte after its context."""
-        kinds, which = np.unique(gram, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.known, kinds), max(0, len(self.known) - 1))
-        there = self.known[at] == kinds if len(self.known) else np.zeros(len(kinds), bool)
-        out = np.empty(len(kinds))
-        out[there] = self.price[at[there]]
-        out[~there] = self._mixed(kinds[~there])
-        return out[which]
-
-    def _mixed(self, gram: np.ndarray) -> np.ndarray:
         total = np.zeros(len(gram))
         for bit in range(8):
             one, seen = np.full(len(gram), 0.5), np.zeros(len(gram), bool)
             for depth in range(DEPTH, -1, -1):
-                keys, ones, trust = self.nodes[bit][depth]
+                keys, ones, trust = self.levels[depth]
                 if not len(keys):
                     continue
                 wanted = _node(gram, depth, bit)
@@ -105,31 +104,83 @@ class ContextTree:
         return total
 
 
-def grow(known: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """Build the tree from sorted distinct grams and how often each occurs, one bit of the byte at a time."""
-    price, nodes = np.zeros(len(known)), []
-    for bit in range(8):
-        ones = _bit(known, bit)
-        mixed, deeper = np.full(len(known), 0.5), None
-        levels: list = [None] * (DEPTH + 1)
-        for depth in range(DEPTH, -1, -1):
-            keys, sample, which = np.unique(_node(known, depth, bit), return_index=True, return_inverse=True)
-            one = np.bincount(which, counts * ones, len(keys))
-            zero = np.bincount(which, counts * (1 - ones), len(keys))
-            alone = _log_gamma(one + 0.5) + _log_gamma(zero + 0.5) - np.log(np.pi) - _log_gamma(one + zero + 1)
-            if deeper is None:
-                total, trust = alone, np.ones(len(keys))
-            else:
-                below = np.bincount(which[deeper[0]], deeper[1], len(keys))
-                total = np.logaddexp(alone, below) - np.log(2)
-                trust = np.exp(alone - np.log(2) - total)
-            chance = (one + 0.5) / (one + zero + 1)
-            mixed = trust[which] * chance[which] + (1 - trust[which]) * mixed
-            levels[depth] = keys, chance.astype(np.float32), trust.astype(np.float32)
-            deeper = sample, total
-        price += np.log10(np.where(ones == 1, mixed, 1 - mixed))
-        nodes.append(levels)
-    return ContextTree(known, price, nodes)
+def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted distinct keys and the sums of their values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
+
+
+def _weighted(nodes: tuple[np.ndarray, ...], deepest: int, highest: int) -> tuple[Levels, tuple[np.ndarray, ...]]:
+    """The levels from ``deepest`` up to ``highest``, and the nodes of the level above, not yet weighted.
+
+    ``nodes`` are keys at ``deepest``, how often a one and a zero followed, and the log chance that the longer
+    contexts give to all of these.
+    """
+    levels = {}
+    for depth in range(deepest, highest - 1, -1):
+        keys, one, zero, below = _summed(*nodes)
+        total = alone = _log_gamma(one + 0.5) + _log_gamma(zero + 0.5) - np.log(np.pi) - _log_gamma(one + zero + 1)
+        if depth < DEPTH:
+            total = np.logaddexp(alone, below) - np.log(2)
+        trust = np.exp(alone - np.log(2) - total) if depth < DEPTH else np.ones(len(keys))
+        levels[depth] = keys, ((one + 0.5) / (one + zero + 1)).astype(np.float32), trust.astype(np.float32)
+        nodes = keys & _contexts(max(0, depth - 1)), one, zero, total
+    return levels, _summed(*nodes)
+
+
+def _leaves(gram: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The deepest nodes of distinct grams, from how often each occurs."""
+    ones = np.concatenate([counts * _bit(gram, bit) for bit in range(8)]).astype(np.float64)
+    keys = np.concatenate([_node(gram, DEPTH, bit) for bit in range(8)])
+    return keys, ones, np.tile(counts, 8) - ones, np.zeros(len(keys))
+
+
+def grow(gram: np.ndarray, counts: np.ndarray) -> ContextTree:
+    """Build the whole tree from distinct grams and how often each occurs."""
+    return ContextTree(_weighted(_leaves(gram, counts), DEPTH, 0)[0])
+
+
+def _sharded(rows: DataFrame, run, schema: str) -> DataFrame:
+    """Apply ``run`` to the items and numbers of each shard; ``rows`` hold ``item`` and ``n``."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column("item").to_numpy().view(np.uint64), b.column("n").to_numpy()) for b in batches if b.num_rows]
+        if parts:
+            found = run(*(np.concatenate(c) for c in zip(*parts)))
+            columns = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in found]
+            for batch in pa.table(columns, names=[c.split()[0] for c in schema.split(", ")]).to_batches(1 << 16):
+                yield batch
+
+    context = F.shiftrightunsigned("item", 56 - 8 * SHARD_DEPTH).bitwiseAND((1 << 8 * SHARD_DEPTH) - 1)
+    return rows.repartition(rows.count() // SHARD_GRAMS + 1, context).select("item", "n").mapInArrow(whole, schema)
+
+
+def _top(counts: DataFrame) -> Levels:
+    """The levels above the shards."""
+    above = lambda gram, n: _weighted(_leaves(gram, n), DEPTH, SHARD_DEPTH)[1]
+    rows = (_sharded(counts, above, "node long, one double, zero double, below double")
+            .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("one", "zero", "below")]).toArrow())
+    node, *sums = (c.to_numpy() for c in rows.columns)
+    return _weighted((node.view(np.uint64), *sums), SHARD_DEPTH - 1, 0)[0]
+
+
+def _priced(rows: DataFrame, top: Broadcast, least: int) -> DataFrame:
+    """``item, price``: the log10 chance of grams that occur ``least`` times or more, or of those that never do.
+
+    ``rows`` holds all grams of the training text with their numbers, and for ``least`` 0 others with 0.
+    """
+
+    def run(gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known = n > 0
+        wanted = np.sort(gram[n >= least if least else ~known])
+        if not len(wanted):
+            return wanted, np.empty(0)
+        levels = _weighted(_leaves(gram[known], n[known]), DEPTH, SHARD_DEPTH)[0]
+        return wanted, ContextTree(top.value | levels).prices(wanted)
+
+    return _sharded(rows, run, "item long, price double")
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,17 +211,32 @@ def _words(column: pa.Array) -> np.ndarray:
     return W.hash_spans(t.data, w.starts, w.ends)
 
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[int, tuple[np.ndarray, np.ndarray]]:
-    """Items seen at least ``least`` times, for the smallest power of two that leaves at most ``most``."""
+def _least(counts: DataFrame, most: int) -> int:
+    """The smallest power of two that at most ``most`` items reach."""
     sizes = {r["p"]: r["count"] for r in counts.groupBy(F.floor(F.log2("n")).cast("int").alias("p")).count().collect()}
     power, total = max(sizes, default=0) + 1, 0
     while power > 0 and total + sizes.get(power - 1, 0) <= most:
         power -= 1
         total += sizes.get(power, 0)
-    rows = counts.where(F.col("n") >= 1 << power).toArrow()
-    items, n = rows["item"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(items)
-    return 1 << power, (items[order], n[order])
+    return 1 << power
+
+
+def _lookup(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Items in order with their values, from a table of two columns."""
+    items, values = (c.to_numpy() for c in rows.toArrow().columns)
+    order = np.argsort(items.view(np.uint64))
+    return items.view(np.uint64)[order], values[order]
+
+
+def _found(items: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted item stands among the sorted ones, and whether it does."""
+    at = np.minimum(np.searchsorted(items, wanted), max(0, len(items) - 1))
+    return at, items[at] == wanted if len(items) else np.zeros(len(wanted), bool)
+
+
+def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=rows))])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -181,44 +247,56 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     A null text counts as empty. Without training texts every decision is even.
     """
     spark = docs.sparkSession
-    _, (known, n) = _most_frequent(cut(_counted(training, lambda c: grams(W.texts(c))[0])), GRAMS)
-    tree = spark.sparkContext.broadcast(grow(known, n))
+    counts = cut(_counted(training, lambda c: grams(W.texts(c))[0]))
+    top = spark.sparkContext.broadcast(_top(counts))
+    cached = spark.sparkContext.broadcast(_lookup(_priced(counts, top, _least(counts, CACHED_GRAMS))))
     vocabulary = cut(_counted(training, _words))
     ends = training.count()
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
-    least, frequent = _most_frequent(vocabulary, FREQUENT_WORDS)
-    frequent = spark.sparkContext.broadcast(frequent)
+    least = _least(vocabulary, FREQUENT_WORDS)
+    frequent = spark.sparkContext.broadcast(_lookup(vocabulary.where(F.col("n") >= least)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, counts = frequent.value
+        (items, counts), (known, prices) = frequent.value, cached.value
         for batch in W.chunks(batches):
             gram, first = grams(W.texts(batch.column("text")))
-            total = np.add.reduceat(tree.value.prices(gram), first)
+            kinds, which = np.unique(gram, return_inverse=True)
+            at, there = _found(known, kinds)
+            price = np.zeros(len(kinds))
+            price[there] = prices[at[there]]
+            total = np.add.reduceat(price[which], first)
+            left = np.flatnonzero(~there[which])
+            others = _lists(gram[left], np.searchsorted(first, left, "right") - 1, batch.num_rows)
             t = W.texts(batch.column("text"), lower=True)
             w = W.split(t)
             h, owner = W.hash_spans(t.data, w.starts, w.ends), w.owners()
-            at = np.minimum(np.searchsorted(items, h), max(0, len(items) - 1))
-            there = items[at] == h if len(items) else np.zeros(len(h), bool)
+            at, there = _found(items, h)
             logs = np.bincount(owner[there], np.log10(counts[at[there]] + 1.0), batch.num_rows)
-            rare = np.concatenate([[0], np.cumsum(np.bincount(owner[~there], minlength=batch.num_rows))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(w.first) + 1),
                  pa.array(np.bincount(owner[there], minlength=batch.num_rows)), pa.array(logs), pa.array(total),
-                 pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(h[~there].view(np.int64)))],
-                names=["doc_id", "n_tokens", "n_frequent", "frequent_logs", "score", "rare"])
+                 _lists(h[~there], owner[~there], batch.num_rows), others],
+                names=["doc_id", "n_tokens", "n_frequent", "frequent_logs", "cached", "rare", "others"])
 
     scored = cut(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_frequent long, frequent_logs double, score double, rare array<long>"))
+        run, "doc_id long, n_tokens long, n_frequent long, frequent_logs double, cached double, rare array<long>, "
+             "others array<long>"))
+    others = scored.select("doc_id", F.explode("others").alias("item"))
+    # Rare grams of the training text are priced like those it never holds: by their shard's tree.
+    wanted = others.select("item", F.lit(0).cast("long").alias("n")).distinct()
+    other = (others.join(_priced(counts.unionByName(cut(wanted)), top, 0), "item")
+             .groupBy("doc_id").agg(F.sum("price").alias("others_price")))
     rare = (scored.select("doc_id", F.explode("rare").alias("item"))
             .join(vocabulary.where(F.col("n") < least), "item")
             .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
     none = F.lit(0)
     logs = F.col("frequent_logs") + F.coalesce("rare_logs", none) + F.log10(F.lit(ends + 1.0))
-    return scored.join(rare, "doc_id", "left").select(
+    return scored.join(rare, "doc_id", "left").join(other, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", none) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * F.log10(F.lit(tokens + distinct + 1.0))).alias("base_score"), "score")
+        (logs - F.col("n_tokens") * F.log10(F.lit(tokens + distinct + 1.0))).alias("base_score"),
+        (F.col("cached") + F.coalesce("others_price", none)).alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -148,6 +149,19 @@ def test_context_tree_chances_sum_to_one():
         assert (10 ** tree.prices(grams)).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("cached", [0, 50, 4_000_000])
+def test_context_tree_keeps_every_count(spark, texts, monkeypatch, cached):
+    from relspark.llm import words as W
+    monkeypatch.setattr(context_tree, "CACHED_GRAMS", cached)
+    monkeypatch.setattr(context_tree, "SHARD_GRAMS", 2000)
+    of = lambda some: context_tree.grams(W.texts(pa.array(some, pa.string())))
+    tree = context_tree.grow(*np.unique(of(texts[::2])[0], return_counts=True))
+    gram, first = of(texts)
+    want = np.add.reduceat(tree.prices(gram), first)
+    got = {r.doc_id: r.score for r in context_tree.score(table(spark, texts), table(spark, texts[::2])).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want.tolist(), rel=1e-5)
+
+
 def test_languages_on_held_out_documents(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     right = (word_languages.document_languages(spark, sf).where("held_out").join(docs, "doc_id")
