@@ -25,9 +25,8 @@ from relspark.session import cut
 from relspark.sources.tables import read_table
 
 SHINGLE = 5
-ROWS = 10
-BANDS = 80
-SAMPLES = ROWS * BANDS
+SAMPLES = 800
+MOST_MISSED = 1e-6
 SKETCH_WORDS = 16
 SKETCH_BITS = 64 * SKETCH_WORDS
 
@@ -50,7 +49,17 @@ def shingle_sets(t: W.Texts) -> list[np.ndarray]:
     return out
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_rows(similarity: float) -> int:
+    """The most samples a band can have while a pair of this similarity shares one, but for a chance in a million.
+
+    Longer bands propose fewer pairs that are no links.
+    """
+    missed = lambda rows: (1 - similarity ** rows) ** (SAMPLES // rows)
+    return max((rows for rows in range(1, SAMPLES + 1) if missed(rows) < MOST_MISSED), default=1)
+
+
+def _describe(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    n_bands = SAMPLES // rows
     rng = np.random.default_rng(20240)
     salts = rng.integers(0, 2 ** 64, SAMPLES, dtype=np.uint64)
     seat = np.arange(SAMPLES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -58,7 +67,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = shingle_sets(W.texts(batch.column("text"), lower=True))
         size = np.array([len(s) for s in sets], np.int64)
         full = np.flatnonzero(size)
-        bands = np.zeros((len(sets), BANDS), np.uint64)
+        bands = np.zeros((len(sets), n_bands), np.uint64)
         sketch = np.zeros((len(sets), SKETCH_WORDS), np.uint64)
         keys = np.zeros((len(sets), 2), np.uint64)
         if len(full):
@@ -69,9 +78,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             samples = np.empty((len(full), SAMPLES), np.uint64)
             for k, salt in enumerate(salts):
                 samples[:, k] = np.minimum.reduceat((flat ^ salt) * np.uint64(0xD6E8FEB86659FD93 + 2 * k), at)
-            for b in range(BANDS):
+            for b in range(n_bands):
                 key = np.full(len(full), b, np.uint64)
-                for k in range(b * ROWS, (b + 1) * ROWS):
+                for k in range(b * rows, (b + 1) * rows):
                     key = W.mix(key * np.uint64(3) + samples[:, k])
                 bands[full, b] = key
             bit = W.mix(samples + seat) % np.uint64(SKETCH_BITS)
@@ -139,11 +148,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     reachable over links; ``kept`` marks that document. A text of fewer than five words is one shingle. A null
     or blank text has none and stands alone. An empty table gives an empty result.
 
-    Bands and sketches miss a pair at 85 % similarity with a chance of about one in a million, and one at
-    exactly 80 % with a chance of about one in 10,000.
+    Bands and sketches each miss a pair at exactly ``percent`` with a chance below one in a million.
     """
     docs = docs.select("doc_id", "text")
-    sets = cut(docs.mapInArrow(_describe, _SETS))
+    rows = band_rows(percent / 100)
+    sets = cut(docs.mapInArrow(lambda batches: _describe(batches, rows), _SETS))
     classes = cut(sets.where("n_shingles > 0").groupBy("set_a", "set_b")
                   .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")))
     reps = sets.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")

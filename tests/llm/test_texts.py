@@ -59,6 +59,14 @@ def test_near_duplicates_match_all_pairs(spark, texts):
         i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_rarely_miss_a_pair_at_the_threshold(percent):
+    column = pa.array(["one two three four five six"])
+    rows = near_duplicates.band_rows(percent / 100)
+    batch = next(near_duplicates._describe([pa.record_batch([pa.array([1]), column], names=["doc_id", "text"])], rows))
+    assert (1 - (percent / 100) ** rows) ** len(batch.column("bands")[0]) < 1e-6
+
+
 def test_repeated_passages_match_all_windows(spark, texts):
     seen, want = {}, {}
     for i, text in enumerate(texts):
