@@ -71,11 +71,10 @@ def group_limits(sketch: DataFrame) -> DataFrame:
     own = limits(sketch, ["lang", "source"])
     language = limits(sketch, ["lang"]).where(F.col("documents") >= LEAST_GROUP).select(
         F.col("lang").alias("of_lang"), F.col("allowed").alias("lang_allowed"))
-    whole = limits(sketch, []).select(F.col("allowed").alias("all_allowed"))
+    whole = limits(sketch, []).select("allowed").scalar()
     return (own.join(broadcast_if_small(language), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
-            .join(F.broadcast(whole))  # one row
             .select("lang", "source", F.when(F.col("documents") >= LEAST_GROUP, F.col("allowed"))
-                    .otherwise(F.coalesce("lang_allowed", "all_allowed")).alias("allowed")))
+                    .otherwise(F.coalesce(F.col("lang_allowed"), whole)).alias("allowed")))
 
 
 def judge(docs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
