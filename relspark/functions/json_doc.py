@@ -8,9 +8,11 @@ parse documents call :func:`allow_duplicate_keys` first.
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,3 +111,50 @@ def canonical_text(doc: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def canonical_json(docs: pd.Series) -> pd.Series:
     return docs.map(canonical_text)
+
+
+_DIGITS = re.compile(r"(-?)0*([0-9]{1,10})")
+
+
+def whole_number(value) -> int | None:
+    """A JSON number or text of digits with an optional minus as a 32-bit integer, anything else as None."""
+    found = _DIGITS.fullmatch(value) if isinstance(value, str) else None
+    number = int(found[1] + found[2]) if found else None
+    return number if number is not None and -1 << 31 <= number < 1 << 31 else None
+
+
+def plain_text(value) -> str | None:
+    """The content of a JSON text; other values give None. Half surrogate pairs become question marks."""
+    if isinstance(value, str) and not isinstance(value, _Raw):
+        return value.encode("utf-8", "replace").decode("utf-8")
+    return None
+
+
+READERS = {"int": (whole_number, pa.int32()), "string": (plain_text, pa.string())}
+
+
+def array_objects(doc: Column, fields: dict[str, str]) -> Column:
+    """The objects of a JSON array as an array of structs: ``ordinal``, their place from 1, and typed ``fields``.
+
+    ``fields`` maps top-level keys to ``int`` or ``string``. The last value of a repeated key counts; a missing key or
+    a value of another kind is NULL. Elements that are no objects are left out. A document that is NULL, no array or
+    not one well-formed JSON text gives an empty array.
+    """
+    struct = pa.struct([("ordinal", pa.int32()), *[(name, READERS[kind][1]) for name, kind in fields.items()]])
+    schema = "array<struct<ordinal:int," + ",".join(f"`{name}`:{kind}" for name, kind in fields.items()) + ">>"
+
+    @F.arrow_udf(schema)
+    def read(docs: pa.Array) -> pa.Array:
+        ends, rows = [0], []
+        for text in docs.to_pylist():
+            try:
+                found = json.loads(text or "null", parse_float=_Raw, parse_int=_Raw, parse_constant=_reject_constant)
+            except (ValueError, RecursionError):
+                found = None
+            for i, item in enumerate(found if isinstance(found, list) else [], 1):
+                if isinstance(item, dict):
+                    rows.append({"ordinal": i, **{n: READERS[kind][0](item.get(n)) for n, kind in fields.items()}})
+            ends.append(len(rows))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows, struct))
+
+    return read(doc)
