@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["staff", "part_links", "rentals", "readings", "row_changes", "tags", "tag_requests",
           "fortune_lines", "printer_docs", "category_paths", "statement_log", "lock_requests", "part", "lineitem",
-          "stock_snapshots", "orders", "customer", "supplier", "nation", "region"]
+          "stock_snapshots", "orders", "customer", "supplier", "nation", "region", "training_reports", "report_periods"]
 
 
 def duck(base: str):
