@@ -18,8 +18,11 @@ each task bounded even when one group holds a third of the rows:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,48 +183,71 @@ def neighbor_values(df: DataFrame, partition_by: Sequence[str], order_by: Sequen
 
     Adds ``{c}_lag{j}`` for j in 1..before and ``{c}_lead{j}`` for j in
     1..after. Rows are range-sorted by ``(group, order)``, so a hot group is
-    spread over many partitions; lags inside a partition come from a window
-    over that partition's slice of the group. Only the first and last
-    ``max(before, after)`` rows of each slice can need a value from another
-    partition; those *edge* rows (a few per partition and group) get their
-    values from a window over the small edge table, which is broadcast back
-    after its size is checked. ``order_by`` must be a total order.
+    spread over many partitions. One pass reads the few rows at both ends of
+    each partition; with those of its neighbours at hand, every partition then
+    shifts its columns by itself. ``order_by`` must be a total order.
     """
-    partition_by = list(partition_by)
+    partition_by, cols = list(partition_by), list(cols)
     k = max(before, after, 1)
-    x = _positions(df, partition_by, order_by)
-    block = Window.partitionBy("_p", *partition_by)
-    local = block.orderBy("_l")
-    x = (x.withColumn("_i", F.row_number().over(local) - 1)
-         .withColumn("_n", F.count(F.lit(1)).over(block)))
-    for c in cols:
-        for j in range(1, before + 1):
-            x = x.withColumn(f"_loc_{c}_lag{j}", F.lag(c, j).over(local))
-        for j in range(1, after + 1):
-            x = x.withColumn(f"_loc_{c}_lead{j}", F.lead(c, j).over(local))
-    x = cut(x)
-    edge = x.where((F.col("_i") < k) | (F.col("_i") >= F.col("_n") - k)).select(
-        "_p", "_l", *partition_by, *cols)
-    glob = Window.partitionBy(*partition_by).orderBy("_p", "_l")
-    gcols = []
-    for c in cols:
-        for j in range(1, before + 1):
-            edge = edge.withColumn(f"_g_{c}_lag{j}", F.lag(c, j).over(glob))
-            gcols.append(f"_g_{c}_lag{j}")
-        for j in range(1, after + 1):
-            edge = edge.withColumn(f"_g_{c}_lead{j}", F.lead(c, j).over(glob))
-            gcols.append(f"_g_{c}_lead{j}")
-    edge = broadcast_if_small(edge.select(F.col("_p").alias("_ep"), F.col("_l").alias("_el"), *gcols))
-    joined = x.join(edge, (x["_p"] == edge["_ep"]) & (x["_l"] == edge["_el"]), "left")
-    for c in cols:
-        for j in range(1, before + 1):
-            joined = joined.withColumn(
-                f"{c}_lag{j}", F.when(F.col("_i") >= j, F.col(f"_loc_{c}_lag{j}"))
-                .otherwise(F.col(f"_g_{c}_lag{j}")))
-        for j in range(1, after + 1):
-            joined = joined.withColumn(
-                f"{c}_lead{j}", F.when(F.col("_i") + j < F.col("_n"), F.col(f"_loc_{c}_lead{j}"))
-                .otherwise(F.col(f"_g_{c}_lead{j}")))
-    drop = ["_p", "_l", "_i", "_n", "_ep", "_el", *gcols]
-    drop += [c for c in joined.columns if c.startswith("_loc_")]
-    return joined.drop(*drop)
+    ordered = cut(df.sort(*[F.col(c).asc_nulls_first() for c in partition_by], *order_by))
+    needed = list(dict.fromkeys([*partition_by, *cols]))
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = tail = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            head = rows if head is None else pa.concat_tables([head, rows]) if head.num_rows < k else head
+            head = head.slice(0, k)
+            tail = rows if tail is None else pa.concat_tables([tail, rows])
+            tail = tail.slice(max(0, tail.num_rows - k))
+        for last, part in ((False, head), (True, tail)):
+            for b in part.combine_chunks().to_batches() if part is not None else []:
+                place = [pa.array([v] * b.num_rows) for v in (TaskContext.get().partitionId(), last)]
+                yield pa.RecordBatch.from_arrays([*place, *b.columns], names=["_p", "_last", *needed])
+
+    types = {f.name: f for f in df.schema}
+    found = ordered.select(needed).mapInArrow(ends, T.StructType([
+        T.StructField("_p", T.LongType()), T.StructField("_last", T.BooleanType()),
+        *[types[c] for c in needed]])).toArrow()  # at most 2k rows per partition
+    place, last = found["_p"].to_numpy(), found["_last"].to_numpy()
+    order = np.lexsort((np.arange(len(place)), place))
+    shared = df.sparkSession.sparkContext.broadcast([
+        (place[order][last[order] == side], found.select(needed).take(order[last[order] == side]).combine_chunks())
+        for side in (True, False)])
+
+    def shifted(rows: pa.Table, start: int, stop: int) -> Iterator[pa.RecordBatch]:
+        new = np.zeros(rows.num_rows, bool)
+        for c in partition_by:
+            codes = rows[c].combine_chunks().dictionary_encode(null_encoding="encode")
+            codes = (codes.combine_chunks() if isinstance(codes, pa.ChunkedArray) else codes).indices.to_numpy(zero_copy_only=False)
+            new[1:] |= codes[1:] != codes[:-1]
+        group, at = np.cumsum(new), np.arange(start, stop)
+        out = rows.slice(start, stop - start)
+        for c in cols:
+            for name, step in [*[(f"{c}_lag{j}", -j) for j in range(1, before + 1)], *[(f"{c}_lead{j}", j) for j in range(1, after + 1)]]:
+                to = np.clip(at + step, 0, rows.num_rows - 1)
+                out = out.append_column(name, rows[c].take(pa.array(to, mask=(to != at + step) | (group[to] != group[at]))))
+        yield from out.combine_chunks().to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        p = TaskContext.get().partitionId()
+        (earlier, tails), (later, heads) = shared.value
+        ahead = int(np.searchsorted(earlier, p))
+        ahead, following = tails.slice(max(0, ahead - k), min(ahead, k)), heads.slice(int(np.searchsorted(later, p, "right")), k)
+        rows, start = None, ahead.num_rows
+        for batch in batches:
+            more = pa.Table.from_batches([batch])
+            wide = lambda t: pa.table([t[f.name] if f.name in needed else pa.nulls(t.num_rows, f.type) for f in more.schema],
+                                      schema=more.schema)
+            rows = pa.concat_tables([wide(ahead) if rows is None else rows, more])
+            stop = rows.num_rows - after  # later rows wait for their followers
+            if stop > start:
+                yield from shifted(rows, start, stop)
+                kept = max(0, stop - before)
+                rows, start = rows.slice(kept), stop - kept
+        if rows is not None and rows.num_rows > start:
+            yield from shifted(pa.concat_tables([rows, wide(following)]), start, rows.num_rows)
+
+    steps = [*[f"lag{j}" for j in range(1, before + 1)], *[f"lead{j}" for j in range(1, after + 1)]]
+    return ordered.mapInArrow(run, T.StructType([
+        *df.schema, *[T.StructField(f"{c}_{step}", types[c].dataType) for c in cols for step in steps]]))

@@ -98,6 +98,40 @@ FROM valid WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time, reading_id
 """
 
 
+def readings_week_frames(spark: SparkSession, base: str, span: int = 2) -> DataFrame:
+    """The temperatures from ``span`` readings before to ``span`` after each reading of a sensor, in order.
+
+    ``around`` holds all of them, ``without_ties`` leaves out other readings of the same week (Monday to Sunday, UTC),
+    and ``other_weeks`` the reading itself too; it is NULL when nothing remains.
+    """
+    week = F.floor((F.unix_date(utc_date(F.col("event_time"))) + 3) / 7).alias("week")
+    v = valid_readings(_readings(spark, base)).select("reading_id", "sensor_id", "event_time", "temperature", week)
+    order = [F.col("event_time").asc(), F.col("reading_id").asc()]
+    nb = neighbor_values(v, ["sensor_id"], order, ["temperature", "week"], before=span, after=span)
+    places = [*[f"_lag{j}" for j in range(span, 0, -1)], "", *[f"_lead{j}" for j in range(1, span + 1)]]
+
+    def frame(keep) -> "F.Column":
+        return F.array_compact(F.array(*[F.when(keep(p), F.col(f"temperature{p}")) for p in places]))
+
+    elsewhere = lambda p: F.col(f"week{p}") != F.col("week")
+    others = frame(elsewhere)
+    return nb.select("reading_id", frame(lambda p: F.lit(True)).alias("around"),
+                     frame(lambda p: elsewhere(p) if p else F.lit(True)).alias("without_ties"),
+                     F.when(F.size(others) > 0, others).alias("other_weeks"))
+
+
+READINGS_WEEK_FRAMES_SQL = f"""
+WITH {_VALID_SQL},
+f AS (SELECT reading_id, date_trunc('week', timezone('UTC', event_time)) AS week,
+        list({{'id': reading_id, 't': temperature, 'w': date_trunc('week', timezone('UTC', event_time))}}) OVER (
+          PARTITION BY sensor_id ORDER BY event_time, reading_id ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS frame
+      FROM valid)
+SELECT reading_id, [x.t for x in frame] AS around, [x.t for x in frame if x.w <> week OR x.id = reading_id] AS without_ties,
+  CASE WHEN len([x for x in frame if x.w <> week]) > 0 THEN [x.t for x in frame if x.w <> week] END AS other_weeks
+FROM f
+"""
+
+
 def reading_band_position(spark: SparkSession, base: str) -> DataFrame:
     """Where each closed band lies against the same sensor's previous band."""
     rows = (_readings(spark, base).where(F.col("band").isNotNull()).dropDuplicates(["reading_id"])

@@ -53,6 +53,26 @@ def test_neighbor_values_equal_plain_windows(spark, data_root):
     assert got == {r.reading_id: (r.b1, r.b2, r.a1, r.a2) for r in want}
 
 
+def test_neighbor_values_across_tiny_partitions(spark):
+    # made-up rows: groups of one row, a NULL group, and partitions of fewer rows than the neighbours asked for
+    rows = [(i, None if i < 4 else "a" if i < 30 else f"g{i}", [i, None]) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, grp string, v array<int>")
+    w = Window.partitionBy("grp").orderBy("id")
+    want = df.select("id", "grp", "v", *[F.lag("v", j).over(w) for j in (1, 2, 3)], F.lead("v", 1).over(w)).collect()
+    for partitions in (1, 3, 40, 60):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            got = neighbor_values(df, ["grp"], [F.col("id").asc()], ["v"], before=3, after=1).collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    assert neighbor_values(df.where("false"), ["grp"], [F.col("id").asc()], ["v"]).collect() == []
+
+
 def test_numbering_and_running_sums_equal_plain_windows(spark):
     # made-up rows: one hot group holding most rows, ties in the value column
     rows = [(i, "hot" if i % 10 else f"g{i % 3}", i % 17) for i in range(3000)]
