@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from relspark.functions.keys import canonical_row_text, hmac_sha256_hex
 from relspark.operators import sampling
+from relspark.session import work_path
+from relspark.sources.delimited import read_delimited, write_delimited
 from relspark.sources.tables import read_table
 
 FINGERPRINT_COLUMNS = ["name", "department", "salary", "employment_status", "manager_id", "hired_on"]
@@ -104,3 +106,13 @@ def staff_random_groups(spark: SparkSession, base: str, k: int = 10, seed: int =
     """Split staff into ``k`` random groups whose sizes differ by at most one."""
     staff = read_table(spark, base, "staff").select("emp_id")
     return sampling.random_groups(staff, k, seed, ["emp_id"]).select("emp_id", "grp")
+
+
+def staff_export_reload(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Export staff to tab-separated text files under ``out`` and return the rows loaded from them."""
+    out = out or work_path(spark, "staff_export")
+    staff = read_table(spark, base, "staff")
+    return read_delimited(spark, write_delimited(staff, out), staff.schema)
+
+
+STAFF_EXPORT_RELOAD_SQL = "SELECT * FROM staff"

@@ -145,3 +145,12 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def with_default(schema: T.StructType, name: str, kind: T.DataType, default: str) -> T.StructType:
+    """``schema`` with an added column; files written before the column existed read as ``default``, an SQL literal.
+
+    A NULL stored in a newer file stays NULL, and no file is rewritten.
+    """
+    note = {"CURRENT_DEFAULT": default, "EXISTS_DEFAULT": default}
+    return T.StructType([*(f for f in schema if f.name != name), T.StructField(name, kind, True, note)])

@@ -34,6 +34,16 @@ def test_printer_document_ends_with_its_root(folder, spark):
     assert [r.name for r in got[:3]] == [" Up stairs ", " Up stairs ", None]
 
 
+def test_printer_document_may_hold_closing_tags_as_data(folder, spark):
+    inside = '<printer id="1">%s<name>n</name><jobs/></printer>'
+    docs = [inside % "<!-- </printer> -->", inside % "<model><![CDATA[</printer> <!-- ]]></model>", (inside % "") + "<?done yes?>\n",
+            "<?xml version='1.0'?>" + inside % "<printers/>", (inside % "") + "<![CDATA[ ]]>", (inside % "") + "<!-- a --> b"]
+    base = folder("printer_docs", list(enumerate(docs)), "doc_id long, doc string")
+    got = printers.printer_fields(spark, base).orderBy("doc_id").collect()
+    assert [r.valid for r in got] == [True, True, True, True, False, False]
+    assert got[1].model == "</printer> <!-- "
+
+
 def test_negated_query_finds_lines_without_stems(folder, spark):
     rows = [(1, "the", "misc"), (2, "my friends wait", "misc"), (3, "rain", "misc")]
     base = folder("fortune_lines", rows, "line_id long, line string, source string")
