@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relspark.sources.tables import read_table
 from relspark.streaming.changes import (CHANGE_LOG_INGEST_SQL, CHANGE_REPLICA_SQL, ingest_change_log,
                                         maintain_replica)
+from relspark.streaming.history import CHANGE_ROW_HISTORY_SQL, maintain_history
 from tests.oracle import assert_same
 
 
@@ -37,3 +38,12 @@ def test_replica_in_batches_and_after_restart(spark, odd):
     assert_same(first, odd, CHANGE_REPLICA_SQL)
     again = maintain_replica(spark, source, out, max_files_per_trigger=1)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_history_in_batches_and_after_restart(spark, odd):
+    source = _landing(spark, odd, 4)
+    out = tempfile.mkdtemp(prefix="history-")
+    first = maintain_history(spark, source, out, max_files_per_trigger=1)
+    assert_same(first, odd, CHANGE_ROW_HISTORY_SQL)
+    again = maintain_history(spark, source, out, max_files_per_trigger=1)
+    assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
