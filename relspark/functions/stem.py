@@ -7,6 +7,8 @@ distinct word is stemmed once per job however often it occurs.
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,7 +188,7 @@ def stem(word: str) -> str:
 
 
 def _latin(token: str) -> bool:
-    return token.isascii() and token.isalpha()
+    return token.isalpha() and (token.isascii() or all(unicodedata.name(c, "").startswith("LATIN") for c in token))
 
 
 def normalize_token(token: str | None) -> str | None:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relspark.operators.ordering import number_rows
+from relspark.operators.ordering import broadcast_if_small, number_rows, top_k_per_group
 
 _MASK53 = (1 << 53) - 1
 
@@ -71,7 +71,12 @@ def sample_exact(df: DataFrame, n: int, seed: int, keys: Sequence[str]) -> DataF
 def sample_per_group(df: DataFrame, sizes: DataFrame, group: str, seed: int,
                      keys: Sequence[str]) -> DataFrame:
     """For each group listed in ``sizes(group, n)``, exactly ``min(n, rows)`` of its rows."""
-    picked = df.join(sizes.select(group, "n"), group)
+    picked = df.join(broadcast_if_small(sizes.select(group, "n")), group)
+    most = sizes.agg(F.max("n")).first()[0] or 0
+    if most <= RANKED_ROWS:
+        order = [uniform(seed, keys).asc(), *[F.col(k).asc() for k in keys]]
+        top = top_k_per_group(picked, [group], order, max(most, 1), salt_cols=keys, out="_rn")
+        return top.where(F.col("_rn") <= F.col("n")).drop("_rn", "n")
     numbered = number_rows(picked.withColumn("_u", uniform(seed, keys)),
                            [F.col("_u").asc(), *[F.col(k).asc() for k in keys]],
                            partition_by=[group], out="_rn")

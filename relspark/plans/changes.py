@@ -46,7 +46,8 @@ def latest_state(changes: DataFrame, keep_deletes: bool = False) -> DataFrame:
 
 
 def snapshot_as_of(log: DataFrame, as_of: datetime) -> DataFrame:
-    return latest_state(valid_changes(log).where(F.col("changed_at") <= F.lit(as_of)))
+    """The logged tables at an instant. Replays need no removal: a copy of the newest change changes nothing."""
+    return latest_state(log.where(F.col("op").isin(*VALID_OPS) & (F.col("changed_at") <= F.lit(as_of))))
 
 
 def change_snapshot_as_of(spark: SparkSession, base: str, as_of: str = "2024-01-01T00:00:00") -> DataFrame:

@@ -1,10 +1,8 @@
 """Revenue rolled up a part hierarchy derived from part keys, over ``part`` and ``lineitem``.
 
 The catalog arranges parts in a tree by key: the parent of part ``k > 0`` is
-``(k - 1) div 4``. Each part's subtree is found by the level-by-level walk,
-line revenue is summed per part in integer cents before it meets the
-``(ancestor, descendant)`` pairs, so the join carries one row per part rather
-than per line item, and the totals are ranked among siblings.
+``(k - 1) div 4``. Line revenue is summed per part in integer cents, then handed
+up the tree from the leaves, and the totals are ranked among siblings.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relspark.operators.graph import reach
+from relspark.operators.graph import tree_sums
 from relspark.operators.ordering import rank_rows
 from relspark.sources.tables import read_table
 
@@ -27,17 +25,13 @@ def part_revenue_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Per part: parts in its subtree, their total revenue in cents, and its rank among siblings."""
     parts = read_table(spark, base, "part").select(F.col("p_partkey").alias("part_key"))
     parts = parts.withColumn("parent_key", part_parent(F.col("part_key")))
-    known = parts.select(F.col("part_key").alias("_k"))
-    edges = (parts.join(known, F.col("parent_key") == F.col("_k"), "left_semi")
-             .select(F.col("parent_key").alias("src"), F.col("part_key").alias("dst")))
-    pairs = reach(edges, parts.select(F.col("part_key").alias("root"), F.col("part_key").alias("node")))
     lines = read_table(spark, base, "lineitem").select("l_partkey", "l_extendedprice")
-    revenue = lines.groupBy(F.col("l_partkey").alias("node")).agg(
+    revenue = lines.groupBy(F.col("l_partkey").alias("part_key")).agg(
         F.sum(F.round(F.col("l_extendedprice") * 100).cast("long")).alias("_cents"))
-    totals = (pairs.join(revenue, "node", "left")
-              .groupBy(F.col("root").alias("part_key"))
-              .agg(F.count(F.lit(1)).alias("subtree_parts"),
-                   F.coalesce(F.sum("_cents"), F.lit(0)).cast("long").alias("revenue_cents")))
+    nodes = parts.join(revenue, "part_key", "left").select(
+        F.col("part_key").alias("id"), F.col("parent_key").alias("parent"), F.lit(1).cast("long").alias("subtree_parts"),
+        F.coalesce("_cents", F.lit(0)).alias("revenue_cents"))
+    totals = tree_sums(nodes, ["subtree_parts", "revenue_cents"]).withColumnRenamed("id", "part_key")
     rolled = parts.join(totals, "part_key")
     ranked = rank_rows(rolled, ["revenue_cents"], [F.col("revenue_cents").desc()], partition_by=["parent_key"],
                        rank_out="sibling_rank")

@@ -7,12 +7,12 @@ top-k instead of a single window per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relspark.functions.time import instant, local_date
-from relspark.operators.ordering import number_rows, top_k_per_group
+from relspark.operators.ordering import top_k_per_group
 from relspark.sources.tables import LAB_TABLES, read_table
 
 STAFF_SCALAR_COLUMNS = ["emp_id", "name", "department", "salary", "employment_status", "manager_id", "hired_on"]
@@ -156,16 +156,15 @@ WHERE started_at >= TIMESTAMPTZ '2024-12-31 00:00:00+00' - INTERVAL 7 DAY
 def statement_log_page(spark: SparkSession, base: str, page: int = 3, page_size: int = 50) -> DataFrame:
     """One page of the statement log in start order (ties by call id), pages numbered from 1.
 
-    Rows are numbered with the range-partitioned numbering and the page is a
-    filter on that number, so a deep page costs the same as the first.
+    Every task hands on its first rows up to the end of the page only.
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size must be positive")
+    skipped = (page - 1) * page_size
     log = read_table(spark, base, "statement_log").select("call_id", "userid", "started_at", "exec_ms")
-    numbered = number_rows(log, [F.col("started_at").asc(), F.col("call_id").asc()], out="position")
-    first = (page - 1) * page_size + 1
-    return numbered.where(F.col("position").between(first, first + page_size - 1)).select(
-        "position", "call_id", "userid", "started_at", "exec_ms")
+    rows = log.orderBy("started_at", "call_id").offset(skipped).limit(page_size)
+    position = F.row_number().over(Window.orderBy("started_at", "call_id")) + skipped  # over one page
+    return rows.select(position.cast("long").alias("position"), *log.columns)
 
 
 STATEMENT_LOG_PAGE_SQL = """

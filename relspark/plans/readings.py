@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from relspark.operators.ordering import broadcast_if_small, neighbor_values, top_k_per_group
 from relspark.session import work_path
-from relspark.sources.fs import list_dirs, remove_own, stored_bytes
+from relspark.sources.fs import list_dirs, move_own, stored_bytes
 from relspark.sources.tables import read_table, read_written, table_path, write_table
 from relspark.functions.time import local_month, utc_date
 
@@ -342,20 +342,18 @@ def readings_retention(spark: SparkSession, base: str, keep_from: str = "2024-01
                        zone: str = ZONE, out: str | None = None) -> DataFrame:
     """Archive and drop monthly partitions older than ``keep_from``; report kept and archived rows.
 
-    The live table is written partitioned by month; expired month folders are
-    copied to ``archive`` (read with partition pruning) and then removed from
-    the live table, which this run wrote itself.
+    The table is written partitioned by month. Expired month folders are then moved from ``live`` to ``archive``, so
+    no row is written twice.
     """
     out = out or work_path(spark, "readings_retention")
     cutoff = date.fromisoformat(keep_from + "-01")
     live, archive = f"{out}/live", f"{out}/archive"
     labelled = _readings(spark, base).withColumn("month", local_month(F.col("event_time"), zone))
     write_table(labelled, live, partition_by=["month"])
-    written = read_written(spark, live, labelled.schema)
-    write_table(written.where(F.col("month") < F.lit(cutoff)), archive, partition_by=["month"])
+    write_table(labelled.limit(0), archive)
     for name in list_dirs(spark, live):
         if name.startswith("month=") and name[len("month="):] < cutoff.isoformat():
-            remove_own(spark, f"{live}/{name}")
+            move_own(spark, f"{live}/{name}", f"{archive}/{name}")
     kept = read_written(spark, live, labelled.schema).groupBy("month").agg(F.count(F.lit(1)).alias("kept"))
     gone = read_written(spark, archive, labelled.schema).groupBy("month").agg(
         F.count(F.lit(1)).alias("archived"))

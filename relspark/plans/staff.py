@@ -12,7 +12,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relspark.operators.graph import reach
+from relspark.operators.graph import reach, tree_sums
 from relspark.operators.ordering import broadcast_if_small, ntile_of, number_rows, rank_rows, running_sums
 from relspark.session import work_path
 from relspark.sources.tables import read_table, read_written, write_table
@@ -60,16 +60,12 @@ def org_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Headcount and salary total of each employee's whole reporting subtree,
     ranked among employees with the same ``manager_id``."""
     staff = read_table(spark, base, "staff").select("emp_id", "manager_id", "salary")
-    pairs = management_pairs(staff.select("emp_id", "manager_id"))
-    members = (pairs.select(F.col("ancestor_id").alias("root"), F.col("emp_id").alias("member"))
-               .unionByName(staff.select(F.col("emp_id").alias("root"), F.col("emp_id").alias("member"))))
-    salaries = staff.select(F.col("emp_id").alias("member"), "salary")
-    totals = (members.join(salaries, "member")
-              .groupBy("root")
-              .agg(F.count(F.lit(1)).alias("headcount"),
-                   F.coalesce(F.sum("salary"), F.lit(0)).cast("decimal(20,2)").alias("salary_total")))
+    totals = tree_sums(staff.select(F.col("emp_id").alias("id"), F.col("manager_id").alias("parent"),
+                                    F.lit(1).cast("long").alias("headcount"),
+                                    F.coalesce("salary", F.lit(0)).cast("decimal(20,2)").alias("salary_total")),
+                       ["headcount", "salary_total"])
     rolled = (staff.select("emp_id", "manager_id")
-              .join(totals, F.col("emp_id") == F.col("root")).drop("root"))
+              .join(totals, F.col("emp_id") == F.col("id")).drop("id"))
     ranked = rank_rows(rolled, ["salary_total"], [F.col("salary_total").desc()],
                        partition_by=["manager_id"], rank_out="sibling_rank")
     return ranked.select("emp_id", "manager_id", "headcount", "salary_total", "sibling_rank")

@@ -76,18 +76,17 @@ def staff_encrypt_columns(spark: SparkSession, base: str, key_b64: str = DEFAULT
     Returns per employee the ciphertexts, the restored texts and whether the
     round trip gave back exactly the original values.
     """
-    staff = read_table(spark, base, "staff").select("emp_id", "name", "profile")
+    staff = read_table(spark, base, "staff").select("emp_id", "name", "profile", F.struct("name", "profile").alias("plain"))
     enc = encrypt_columns(staff, ["name", "profile"], key_b64) \
         .withColumnRenamed("name", "name_enc").withColumnRenamed("profile", "profile_enc")
-    dec = decrypt_columns(enc.select("emp_id", F.col("name_enc").alias("name"),
+    dec = decrypt_columns(enc.select("emp_id", "plain", F.col("name_enc").alias("name"),
                                      F.col("profile_enc").alias("profile"), "name_enc", "profile_enc"),
                           ["name", "profile"], key_b64)
     restored = dec.withColumnRenamed("name", "name_restored").withColumnRenamed("profile", "profile_restored")
-    joined = restored.join(staff, "emp_id")
-    return joined.select(
+    return restored.select(
         "emp_id", "name_enc", "profile_enc", "name_restored", "profile_restored",
-        (F.col("name").eqNullSafe(F.col("name_restored"))
-         & F.col("profile").eqNullSafe(F.col("profile_restored"))).alias("round_trip_ok"))
+        (F.col("plain.name").eqNullSafe(F.col("name_restored"))
+         & F.col("plain.profile").eqNullSafe(F.col("profile_restored"))).alias("round_trip_ok"))
 
 
 def staff_sample_rows(spark: SparkSession, base: str, n: int = 1000, seed: int = 42) -> DataFrame:

@@ -36,6 +36,15 @@ def remove_own(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(p, True))
 
 
+def move_own(spark: SparkSession, path: str, to: str) -> None:
+    """Move a folder the caller created this run; no data is copied where the store can rename."""
+    fs, p = _fs_and_path(spark, path)
+    target = _fs_and_path(spark, to)[1]
+    fs.mkdirs(target.getParent())
+    if not fs.rename(p, target):
+        raise OSError(f"could not move {path} to {to}")
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Bytes of a file, or of all files below a folder."""
     fs, p = _fs_and_path(spark, path)

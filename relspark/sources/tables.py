@@ -131,8 +131,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet at ``path``, optionally partitioned; returns the path."""
-    w = df.write.mode(mode)
+    """Write ``df`` as Parquet at ``path``, optionally partitioned; returns the path.
+
+    The rows of a partition are first brought together, in several tasks when they are many. Otherwise every task
+    would write a small file into every partition.
+    """
+    w = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

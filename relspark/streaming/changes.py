@@ -72,7 +72,7 @@ def maintain_replica(spark: SparkSession, source: str, out: str, checkpoint: str
     path = f"{out}/versions"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("op").isin(*VALID_OPS)).dropDuplicates(["seq"])
+        valid = batch.where(F.col("op").isin(*VALID_OPS))
         write_batch(latest_state(valid, keep_deletes=True), path, batch_id, partition_by=["table_name"])
 
     stream = read_stream(spark, source, LOG_SCHEMA, max_files_per_trigger)
