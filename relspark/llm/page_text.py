@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Set
+from dataclasses import dataclass
 from html import unescape
 from math import log
 
@@ -27,11 +28,10 @@ LEAST_SEEN = 5
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
 _PARTS = re.compile(r"[^_-]+")
-_HIDDEN = re.compile(r"""\s(?:hidden|aria-hidden\s*=\s*["']?true)\b""", re.I)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -41,43 +41,79 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 OUTSIDE = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 #: Elements that hold the page or the article, whatever their class says.
 WHOLE = {"html", "body", "main", "article"}
-#: A class, id or role made of these words only marks such parts in other elements.
+#: A class, id or role with one of these words marks such parts in other elements.
 OUTSIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
                  "comments", "cookie", "cookies", "disclaimer", "footer", "header", "menu", "nav", "navbar",
                  "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social",
                  "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-#: An element with this share of the page's words is a wrapper, not such a part.
+#: Words before a listed one that say what else the page has, as in ``no-sidebar``.
+ABOUT_PAGE = {"has", "no", "with", "without", "hide", "hidden"}
+COMMENTS = {"comment", "comments"}
+#: On a page without heading or article element, a part with this share of its words is a wrapper.
 WRAPPER_SHARE = 0.75
 
 
+def attributes(rest: str) -> dict[str, str]:
+    """Attribute names of a tag in lower case with their values."""
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(rest)}
+
+
+def part_words(found: dict[str, str]) -> tuple[list[str], set[str]]:
+    """The words of an element's class, id and role, and those that mark it as a part outside the article."""
+    words, listed = set(), set()
+    for name in " ".join(found.get(key, "") for key in ("class", "id", "role")).lower().split():
+        parts = _PARTS.findall(name)
+        words.update(parts)
+        listed.update(part for before, part in zip(["", *parts], parts) if part in OUTSIDE_NAMES and before not in ABOUT_PAGE)
+    return sorted(words), listed
+
+
+@dataclass
+class Parts:
+    """Where marked elements begin that hold the heading or article; the words in each marked element but comments,
+    and in the page (-1), without those in elements that never hold article text; and whether there is a heading."""
+
+    wrappers: set[int]
+    words: dict[int, int]
+    headed: bool
+
+
 def tokens(html: str) -> list[tuple[str, str, str]]:
     """The page as ``(kind, where, text)``: text runs, and tags (``break`` for block tags, ``tag`` for others).
 
-    ``where`` names the innermost block element with its class, or the nearest part outside the article.
+    ``where`` names the innermost block element with its class, or the nearest part outside the article. An element
+    that holds the page's heading or article is a wrapper, whatever its class says.
     """
-    marked: dict[int, int] = {}
-    row = list(_read(html, frozenset(), marked))
-    least = WRAPPER_SHARE * marked.pop(-1)
-    wrappers = {at for at, words in marked.items() if words and words >= least}
-    return list(_read(html, wrappers, {})) if wrappers else row
+    parts = Parts(set(), {}, False)
+    row = list(_read(html, frozenset(), parts))
+    wrappers = parts.wrappers
+    if not parts.headed:
+        wrappers = {begin for begin, words in parts.words.items() if begin >= 0 and 0 < words >= WRAPPER_SHARE * parts.words[-1]}
+    return list(_read(html, wrappers, Parts(set(), {}, False))) if wrappers else row
 
 
-def _read(html: str, wrappers: Set[int], marked: dict[int, int]) -> Iterator[tuple[str, str, str]]:
+def _read(html: str, wrappers: Set[int], parts: Parts) -> Iterator[tuple[str, str, str]]:
     """The tokens, where the class of the elements that begin at ``wrappers`` marks nothing.
 
-    Fills ``marked`` with the number of words in each element marked by its class, by where it begins, and in
-    the page (-1). Words in elements that never hold article text don't count.
+    Fills ``parts``. Time is in proportion to the page: tags are only looked for up to the last ``>``, so each of them
+    ends, and open elements are counted by name.
     """
     open_: list[tuple[str, str, int, bool]] = [("", "", -1, False)]
+    depth: Counter = Counter()
+    suspects: list[tuple[int, bool]] = []  # marked elements still open, and whether they hold comments
     at = words = 0
 
     def close(place: int) -> None:
-        for _, _, begin, _ in open_[place:]:
-            if begin in marked:
-                marked[begin] = words - marked[begin]
+        for name, _, begin, _ in open_[place:]:
+            depth[name] -= 1
+            if begin in parts.words:
+                parts.words[begin] = words - parts.words[begin]
+        while suspects and suspects[-1][0] >= open_[place][2]:
+            suspects.pop()
         del open_[place:]
 
-    for m in _TOKEN.finditer(html):
+    last = html.rfind(">") + 1
+    for m in _TOKEN.finditer(html, 0, last):
         if m.start() > at:
             words += 0 if open_[-1][3] else len(html[at:m.start()].split())
             yield "text", open_[-1][1], html[at:m.start()]
@@ -86,34 +122,40 @@ def _read(html: str, wrappers: Set[int], marked: dict[int, int]) -> Iterator[tup
         if not tag:
             continue
         if m["end"]:
-            place = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
+            place = next(i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag) if depth[tag] > 0 else 0
             name = open_[place][1] if place else tag
             if place:
                 close(place)
         else:
-            rest = m["rest"]
-            whole = [_PARTS.findall(n) for g in _NAMES.findall(rest) for n in "".join(g).lower().split()]
-            names = sorted({n for parts in whole for n in parts})
-            never = tag in OUTSIDE or bool(_HIDDEN.search(rest))
-            listed = (tag not in WHOLE and m.start() not in wrappers
-                      and any(parts and OUTSIDE_NAMES.issuperset(parts) for parts in whole))
-            drop = never or listed
+            has = attributes(m["rest"])
+            names, listed = part_words(has)
+            if tag in {"h1", "main", "article"} and not listed & COMMENTS:
+                parts.headed = True
+                parts.wrappers.update(begin for begin, comments in suspects if tag != "article" or not comments)
+                suspects = [s for s in suspects if s[0] not in parts.wrappers]
+            marked = bool(listed) and tag not in WHOLE and m.start() not in wrappers
+            never = tag in OUTSIDE or "hidden" in has or has.get("aria-hidden", "").lower() == "true"
+            drop = marked or never
             name = " ".join(["outside" if drop else "in", tag, *names]) if tag not in INLINE or drop else open_[-1][1]
             if tag not in INLINE and open_[-1][0] == "p":
                 close(len(open_) - 1)  # a block element ends an open paragraph
             if open_[-1][1].startswith("outside"):
                 name = open_[-1][1]
-            if tag not in VOID and not rest.endswith("/"):
+            if tag not in VOID and not m["rest"].endswith("/"):
                 open_.append((tag, name, m.start(), never or open_[-1][3]))
-                if listed and not open_[-1][3]:
-                    marked[m.start()] = words
+                depth[tag] += 1
+                if marked:
+                    suspects.append((m.start(), bool(listed & COMMENTS)))
+                    if not open_[-1][3] and not listed & COMMENTS:
+                        parts.words[m.start()] = words
         yield "tag" if tag in INLINE else "break", f"{m['end']}{tag} {name}", tag
     if at < len(html):
         rest = html[at:].partition("<")[0] if re.match(r"<[a-zA-Z/]", html[at:]) else html[at:]
         words += 0 if open_[-1][3] else len(rest.split())
         yield "text", open_[-1][1], rest
-    close(1)
-    marked[-1] = words
+    if len(open_) > 1:
+        close(1)
+    parts.words[-1] = words
 
 
 def label_counts(html: str) -> Counter:

@@ -5,17 +5,18 @@ buckets. The field learns a weight per bucket and language and one per pair of n
 word that fits several languages takes that of its surroundings. Forward-backward gives each word's chances,
 also where a text switches languages; a document's language is the one with the highest mean chance.
 
-Texts are read as chains of at most ``CHAIN`` words, all of which advance together.
+Texts are read as chains of ``CHAIN`` words, all of which advance together. Each also holds ``CONTEXT`` words of its
+neighbours, whose influence fades over that distance.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +27,12 @@ from relspark.sources.tables import read_table
 LABELLED_PER_LANGUAGE = 250
 BUCKETS = 1 << 18
 CHAIN = 32
+CONTEXT = 8
 ROUNDS = 10
 RATE = 0.3
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
+LONGEST_WORD = 60
+PIECE = 24
 
 
 @dataclass
@@ -50,7 +54,7 @@ def features(t: W.Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarr
             salt = np.uint64(2 * kind + side + 1)
             found.append(W.mix(W.hash_spans(t.data, at, at + n) + salt))
             owner.append(long)
-    inner = np.maximum(np.minimum(size, W.LONG_WORD) - 2, 0)
+    inner = np.maximum(size - 2, 0)
     word = np.repeat(np.arange(len(starts)), inner)
     at = starts[word] + np.arange(len(word)) - np.repeat(np.cumsum(inner) - inner, inner)
     found.append(W.hash_spans(t.data, at, at + 3))
@@ -61,11 +65,31 @@ def features(t: W.Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarr
     return buckets, np.searchsorted(owners[order], np.arange(len(starts)))
 
 
+def short_words(t: W.Texts) -> W.Words:
+    """The words of every text; runs of over ``LONGEST_WORD`` bytes, as in text without spaces, are cut into pieces.
+
+    Pieces follow each other every ``PIECE`` bytes or a little less, so that no letter is cut.
+    """
+    w = W.split(t)
+    size = w.ends - w.starts
+    parts = np.where(size > LONGEST_WORD, -(-size // PIECE), 1)
+    if not len(parts) or parts.max() == 1:
+        return w
+    word = np.repeat(np.arange(len(parts)), parts)
+    starts = w.starts[word] + PIECE * (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts))
+    for _ in range(3):
+        starts = starts - ((t.data[starts] & 0xC0) == 0x80)
+    ends = np.append(starts[1:], 0)
+    last = np.cumsum(parts) - 1
+    ends[last] = w.ends
+    return W.Words(starts, ends, np.concatenate([[0], np.cumsum(parts)])[w.first])
+
+
 class Read:
     """Words of some texts, each distinct word described once, laid out in chains."""
 
     def __init__(self, t: W.Texts):
-        w = W.split(t)
+        w = short_words(t)
         self.first = w.first
         hashes = W.hash_spans(t.data, w.starts, w.ends)
         _, one, self.word = np.unique(hashes, return_index=True, return_inverse=True)
@@ -73,26 +97,47 @@ class Read:
         place = np.arange(len(w.starts)) - np.repeat(w.first[:-1], np.diff(w.first))
         self.step = place % CHAIN
         self.chain = np.cumsum(self.step == 0) - 1
+        self.opening = place[self.step == 0] == 0
+
+    def _overlapping(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word, step and chain of chains that also hold ``CONTEXT`` words of each neighbour in their text."""
+        every = np.arange(len(self.word))
+        chains = np.append(self.opening, True)
+        before = (self.step >= CHAIN - CONTEXT) & ~chains[self.chain + 1]
+        after = (self.step < CONTEXT) & ~self.opening[self.chain]
+        return (np.concatenate([every, every[before], every[after]]),
+                np.concatenate([self.step + CONTEXT, self.step[before] - CHAIN + CONTEXT, self.step[after] + CHAIN + CONTEXT]),
+                np.concatenate([self.chain, self.chain[before] + 1, self.chain[after] - 1]))
 
     def chances(self, field: Field, pairs: np.ndarray | None = None) -> np.ndarray:
-        """Chance of each language for every word; adds the expected steps between languages to ``pairs``."""
+        """Chance of each language for every word.
+
+        To learn, each chain stands alone, and the expected steps between languages are added to ``pairs``. Otherwise
+        chains overlap, so that a word always has its neighbours on both sides.
+        """
         if not len(self.word):
             return np.empty((0, len(field.languages)))
         score = np.add.reduceat(field.weights[self.buckets], self.at, axis=0)
         score = np.exp(score - score.max(1, keepdims=True))
         n, k = int(self.chain[-1]) + 1, len(field.languages)
-        emit = np.ones((CHAIN, n, k))
-        emit[self.step, self.chain] = score[self.word]
-        size = np.bincount(self.chain, minlength=n)
+        shift = CONTEXT if pairs is None else 0
+        word, step, chain = self._overlapping() if shift else (np.arange(len(self.word)), self.step, self.chain)
+        length = CHAIN + 2 * shift
+        emit = np.ones((length, n, k))
+        emit[step, chain] = score[self.word[word]]
+        size = np.zeros(n, np.int64)
+        np.maximum.at(size, chain, step + 1)
         steps = np.exp(field.steps)
         ahead = np.empty_like(emit)
         ahead[0] = emit[0] / emit[0].sum(1, keepdims=True)
-        for i in range(1, CHAIN):
+        for i in range(1, length):
             ahead[i] = ahead[i - 1] @ steps * emit[i]
+            if i == shift:
+                ahead[i][self.opening] = emit[i][self.opening]  # a text's first word follows nothing
             ahead[i] /= ahead[i].sum(1, keepdims=True)
         back = np.ones((n, k))
-        for i in range(CHAIN - 1, -1, -1):
-            if i < CHAIN - 1:
+        for i in range(length - 1, -1, -1):
+            if i < length - 1:
                 after = emit[i + 1] * back
                 if pairs is not None:
                     live = size > i + 1
@@ -103,7 +148,7 @@ class Read:
                 back /= back.sum(1, keepdims=True)
             ahead[i] *= back
             ahead[i] /= ahead[i].sum(1, keepdims=True)
-        return ahead[self.step, self.chain]
+        return ahead[self.step + shift, self.chain]
 
 
 def learn(texts: pa.Array, languages: list[str]) -> Field:

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from relspark.llm import byte_bpe, context_tree, near_duplicates, packing, page_text, shared_passages
 from relspark.llm import word_languages
+from relspark.llm import words as W
 from relspark.llm.phrase_index import PhraseIndex
 from relspark.llm.transducer import Lexicon, compile_lexicon
 
@@ -227,3 +229,57 @@ def test_digests_of_document_tokens(spark, sf):
     i, text = next(iter(docs.items()))
     ids = np.array([*words.encode(text, add_special_tokens=False).ids, 1], "<u4")[:4096]
     assert pieces[i, 0].ids_crc32 == zlib.crc32(ids.tobytes())
+
+
+ARTICLE = "<h1>Rain</h1><p>It rained hard and long last night.</p>"
+ARTICLE_TEXT = "Rain\n\nIt rained hard and long last night."
+
+
+@pytest.mark.parametrize("name", ["cookie-bar", "ad-slot", "comment-list", "comments-area", "site-footer", "related-posts",
+                                  "cookie-consent", "share-buttons", "sidebar-left", "main-nav", "x ad"])
+def test_page_text_leaves_out_parts_by_one_word_of_their_class(name):
+    part = f'<div class="{name}">' + "<p>Other words that are no part of it.</p>" * 12 + "</div>"
+    assert page_text.main_text(f"<body><article>{ARTICLE}</article>{part}</body>", {}) == ARTICLE_TEXT
+    assert page_text.main_text(f"<body>{part}<div>{ARTICLE}{part}</div></body>", {}) == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize("tag", ['article class="entry hidden-comments"', 'article title="The hidden valley"', 'div class="post hidden-print"',
+                                 'div class="no-sidebar"', 'div class="layout has_header_image"', 'div id="ad-free" data-x=""', "div class=a\"b"])
+def test_page_text_keeps_articles_whose_attributes_name_other_parts(tag):
+    assert page_text.main_text(f"<body><{tag}>{ARTICLE}</{tag.split()[0]}></body>", {}) == ARTICLE_TEXT
+
+
+def test_page_text_leaves_out_comments_that_are_articles():
+    comments = '<ol class="comments">' + '<li><article class="comment"><p>Nice one, thanks!</p></article>' * 9 + "</ol>"
+    assert page_text.main_text(f"<body><article>{ARTICLE}</article>{comments}</body>", {}) == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize("piece", ["<script ", "<a href=\"", "<a '", "<div><i></b>", "<!-- ", "<", "<p class=\"ad\">", "</script", "<a =\" >"])
+def test_page_text_takes_time_in_proportion_to_the_page(piece):
+    for end in ("", ">", "\">"):
+        start = time.perf_counter()
+        page_text.main_text(piece * (200_000 // len(piece)) + end, {})
+        assert time.perf_counter() - start < 3
+
+
+def test_languages_of_text_without_spaces_and_across_chains():
+    rng = random.Random(3)
+    words = {"x": ["".join(rng.choices("abcdefg", k=6)) for _ in range(80)], "y": ["".join(rng.choices("qrstuvw", k=6)) for _ in range(80)]}
+    say = lambda lang, n, gap=" ": gap.join(rng.choices(words[lang], k=n))
+    field = word_languages.learn(pa.array([say("x", 50), say("y", 50)] * 20), ["x", "y"] * 20)
+    # made-up text without spaces that changes its language after 2 KB
+    read = word_languages.Read(W.texts(pa.array([say("x", 350, "") + say("y", 1000, ""), "é" * 3000, ""])))
+    shares = read.chances(field)
+    assert 0.7 < shares[:read.first[1], 1].mean() < 0.8
+    assert read.first[3] - read.first[2] == 0 and read.first[2] - read.first[1] == 250
+    # an unknown word takes the language around it, at every place of a chain
+    for at in range(20, 80):
+        mixed = [*rng.choices(words["y"], k=at), "zzzzzz", *rng.choices(words["y"], k=40)]
+        assert word_languages.Read(W.texts(pa.array([" ".join(mixed)]))).chances(field)[at, 1] > 0.8
+
+
+def test_numbers_are_no_letters(spark):
+    field = word_languages.learn(pa.array(["the of and", "der die das"]), ["en", "de"])
+    odd = spark.createDataFrame(list(enumerate(["½", "① 2", "Ⅷ", "中"])), "doc_id long, text string")
+    found = [r.lang_pred for r in word_languages.identify(odd, field).orderBy("doc_id").collect()]
+    assert found[:3] == ["und"] * 3 and found[3] != "und"
