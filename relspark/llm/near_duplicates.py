@@ -5,9 +5,11 @@ class at once. Between classes, MinHash bands propose pairs, odd sketches (parit
 samples, compared by the population count of their exclusive or) drop the pairs that are clearly too far
 apart, and the full sets of the rest decide. Linked classes are joined into components.
 
-A band that many classes share is never paired with itself. Its members meet one member, the hub. Members
-that the hub links are settled; only a band that still holds several components goes on, with the members
-outside its largest settled part meeting the others.
+A band that many classes share is never paired with itself. Its members meet one member, the hub, and those that
+the hub links are settled. What is still apart in such bands makes up crowds: texts that resemble each other, but
+mostly too little for a link. A crowd is compared by what each member has more or less than the crowd's core. Two
+members are linked exactly when these differences differ in few enough places themselves, so unless both are small
+they share some, and the rarest of them lead to the few pairs worth a look.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relspark.llm import words as W
@@ -29,6 +31,7 @@ SAMPLES = 800
 MOST_MISSED = 1e-6
 SKETCH_WORDS = 16
 SKETCH_BITS = 64 * SKETCH_WORDS
+CHUNK_ROWS = 1000  # each takes up to 40 KB for its samples
 
 _SETS = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
@@ -63,7 +66,7 @@ def _describe(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
     rng = np.random.default_rng(20240)
     salts = rng.integers(0, 2 ** 64, SAMPLES, dtype=np.uint64)
     seat = np.arange(SAMPLES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for batch in W.chunks(batches):
+    for batch in W.chunks(batches, rows=CHUNK_ROWS):
         sets = shingle_sets(W.texts(batch.column("text"), lower=True))
         size = np.array([len(s) for s in sets], np.int64)
         full = np.flatnonzero(size)
@@ -140,6 +143,63 @@ def _links(pairs: DataFrame, reps: DataFrame, docs: DataFrame, percent: int) ->
                .mapInArrow(_confirm(percent), "a long, b long"))
 
 
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that only one of a crowd's member and its first text has."""
+    first, first_set = None, None
+    for batch in W.chunks(batches, "text_x"):
+        sets = shingle_sets(W.texts(batch.column("text_x"), lower=True))
+        out = []
+        for i, crowd in enumerate(batch.column("crowd").to_pylist()):
+            if crowd != first:
+                first, first_set = crowd, shingle_sets(W.texts(batch.column("text_a").slice(i, 1), lower=True))[0]
+            out.append(np.setxor1d(first_set, sets[i], assume_unique=True).view(np.int64))
+        ends = np.cumsum([0, *map(len, out)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.select(["crowd", "x", "part"]).columns, pa.array([len(s) for s in sets], pa.int64()),
+             pa.ListArray.from_arrays(ends, np.concatenate(out))], names=["crowd", "x", "part", "n", "apart"])
+
+
+def _crowd_pairs(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different parts of a crowd, among them all that connect parts by links.
+
+    ``members`` holds ``crowd`` (its smallest member), ``x`` and ``part``. Let D be a member's differences from the
+    core, the shingles that over half of the crowd hold. Two members are linked when the sizes of their D, less twice
+    what these share, come to at most ``allowed`` times the sizes of both texts. With a member's excess, the size of D
+    less its own part of that bound, this means:
+
+    - If two excesses sum to zero or less, the pair is linked. Then each is also linked to the member of least excess.
+    - Otherwise the two share at least half the sum, so no less than the lower excess. Of that member's D, in order of
+      rarity, so many can be left out less one, and a shared shingle is still among the rest.
+    """
+    allowed = (100 - percent) / (100 + percent)
+    text = lambda key, name: docs.select(F.col("doc_id").alias(key), F.col("text").alias(name))
+    raw = cut(members.join(text("x", "text_x"), "x").join(text("crowd", "text_a"), "crowd")
+              .select("crowd", "x", "part", "text_x", "text_a")
+              .mapInArrow(_differences, "crowd long, x long, part long, n long, apart array<long>"))
+    sizes = raw.groupBy("crowd").agg(F.count(F.lit(1)).alias("size"))
+    held = cut(raw.select("crowd", F.explode("apart").alias("gram")).groupBy("crowd", "gram").agg(F.count(F.lit(1)).alias("holders"))
+               .join(sizes, "crowd").withColumn("common", 2 * F.col("holders") > F.col("size")))
+    core = held.where("common").groupBy("crowd").agg(F.collect_list("gram").alias("core"))
+    turned = F.when(F.col("core").isNull(), F.col("apart")).otherwise(
+        F.concat(F.array_except("apart", "core"), F.array_except("core", "apart")))
+    seen = cut(raw.join(core, "crowd", "left").select("crowd", "x", "part", turned.alias("d"), "n")
+               .withColumn("excess", F.size("d") - allowed * F.col("n") - 1e-6))
+    nearest = seen.groupBy("crowd").agg(F.min(F.struct("excess", "x", "part")).alias("y"))
+    direct = (seen.join(nearest, "crowd").where((F.col("excess") + F.col("y.excess") <= 0) & (F.col("part") != F.col("y.part")))
+              .select("x", F.col("y.x").alias("y")))
+    rarity = held.select("crowd", "gram", F.when(F.col("common"), F.col("size") - F.col("holders")).otherwise(F.col("holders")).alias("rarity"))
+    grams = (seen.select("crowd", "x", "part", "excess", F.size("d").alias("n_d"), F.explode("d").alias("gram"))
+             .join(rarity.where("rarity > 1"), ["crowd", "gram"], "left"))
+    place = F.row_number().over(Window.partitionBy("x").orderBy(F.asc_nulls_first("rarity"), "gram"))
+    last = F.col("n_d") - F.greatest(F.ceil("excess"), F.lit(1)) + 1
+    lead = (grams.withColumn("place", place).where((F.col("place") <= last) & F.col("rarity").isNotNull())
+            .select("crowd", "gram", F.col("x").alias("y"), F.col("part").alias("y_part"), F.col("excess").alias("y_excess")))
+    lower = (F.col("y_excess") < F.col("excess")) | ((F.col("y_excess") == F.col("excess")) & (F.col("y") < F.col("x")))
+    sharing = (grams.where("rarity is not null").join(lead, ["crowd", "gram"]).where(lower & (F.col("part") != F.col("y_part")))
+               .select("x", "y"))
+    return direct.union(sharing).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group near-duplicate documents: ``doc_id, n_shingles, component_id, kept``.
 
@@ -164,17 +224,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = _links(first, reps, docs, percent)
     found = components(links)
 
-    # Bands of three and more whose members lie in several components: those not linked to the hub meet the rest.
-    placed = (shared.where("n > 2").join(found.withColumnRenamed("node", "rep"), "rep", "left")
-              .select("band", "rep", "hub", F.coalesce("component", "rep").alias("part")))
+    apart = F.coalesce("part", "rep") != F.coalesce("hub_part", "hub")
     home = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_part"))
-    placed = cut(placed.join(home, "hub", "left")
-                 .withColumn("loose", F.col("part") != F.coalesce("hub_part", "hub")).drop("hub_part"))
-    loose = placed.where("loose").select("band", F.col("rep").alias("x"), F.col("part").alias("x_part"))
-    second = (loose.join(placed.where("rep <> hub"), "band")
-              .where((F.col("part") != F.col("x_part")) & (~F.col("loose") | (F.col("x") < F.col("rep"))))
-              .select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b")).distinct())
-    more = _links(second, reps, docs, percent)
+    placed = cut(shared.where("n > 2 and rep <> hub").join(found.select(F.col("node").alias("rep"), F.col("component").alias("part")),
+                                                           "rep", "left")
+                 .join(home, "hub", "left").select("band", "rep", "hub", apart.alias("apart")))
+    crowded = placed.join(placed.where("apart").select("band").distinct(), "band", "left_semi")
+    crowds = components(crowded.select(F.col("hub").alias("a"), F.col("rep").alias("b")))
+    members = (crowds.join(found.withColumnRenamed("component", "part"), "node", "left")
+               .select(F.col("component").alias("crowd"), F.col("node").alias("x"), F.coalesce("part", "node").alias("part")))
+    more = _links(_crowd_pairs(members, docs, percent), reps, docs, percent)
     found = components(links.union(more))
 
     of_class = classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(

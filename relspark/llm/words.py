@@ -49,8 +49,8 @@ class Words:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
-           limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts of each piece hold about ``limit`` bytes; no row is cut."""
+           limit: int = CHUNK_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into pieces of about ``limit`` bytes of text and at most ``rows`` rows; no row is cut."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -58,7 +58,8 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
         part = np.cumsum(sizes, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
-            yield batch.slice(a, b - a)
+            for start in range(a, b, rows):
+                yield batch.slice(start, min(rows, b - start))
 
 
 def texts(column: pa.Array, lower: bool = False) -> Texts:

@@ -61,6 +61,31 @@ def test_near_duplicates_match_all_pairs(spark, texts):
         i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_crowds_of_near_copies_keep_every_link(spark, percent):
+    """Made-up crowd: copies of one text with 0 to 40 words changed, so that few pairs are links."""
+    rng = random.Random(percent)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(240):
+        copy = list(base)
+        for at in rng.sample(range(300), rng.choice([1, 8, 14, 20, 40])):
+            copy[at] = f"x{rng.randrange(400)}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(t.split()[:-3]) for t in texts[::9]]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    root = list(range(len(sets)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= percent * len(a | b)]
+    for _ in range(20):
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    got = near_duplicates.near_duplicates(table(spark, texts), percent).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root))
+    members = spark.createDataFrame([(0, i, i) for i in range(len(texts))], "crowd long, x long, part long")
+    proposed = near_duplicates._crowd_pairs(members, table(spark, texts), percent)
+    assert proposed.count() < 0.4 * len(texts) ** 2 / 2
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 95])
 def test_bands_rarely_miss_a_pair_at_the_threshold(percent):
     column = pa.array(["one two three four five six"])
