@@ -168,8 +168,8 @@ def _crowd_pairs(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     less its own part of that bound, this means:
 
     - If two excesses sum to zero or less, the pair is linked. Then each is also linked to the member of least excess.
-    - Otherwise the two share at least half the sum, so no less than the lower excess. Of that member's D, in order of
-      rarity, so many can be left out less one, and a shared shingle is still among the rest.
+    - Otherwise the two share at least half the sum, so no less than the lower excess. In order of rarity, the first
+      shingle they share has at least so many left from it on in both D; a pair is only proposed at such a one.
     """
     allowed = (100 - percent) / (100 + percent)
     text = lambda key, name: docs.select(F.col("doc_id").alias(key), F.col("text").alias(name))
@@ -188,15 +188,16 @@ def _crowd_pairs(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     direct = (seen.join(nearest, "crowd").where((F.col("excess") + F.col("y.excess") <= 0) & (F.col("part") != F.col("y.part")))
               .select("x", F.col("y.x").alias("y")))
     rarity = held.select("crowd", "gram", F.when(F.col("common"), F.col("size") - F.col("holders")).otherwise(F.col("holders")).alias("rarity"))
-    grams = (seen.select("crowd", "x", "part", "excess", F.size("d").alias("n_d"), F.explode("d").alias("gram"))
-             .join(rarity.where("rarity > 1"), ["crowd", "gram"], "left"))
     place = F.row_number().over(Window.partitionBy("x").orderBy(F.asc_nulls_first("rarity"), "gram"))
-    last = F.col("n_d") - F.greatest(F.ceil("excess"), F.lit(1)) + 1
-    lead = (grams.withColumn("place", place).where((F.col("place") <= last) & F.col("rarity").isNotNull())
-            .select("crowd", "gram", F.col("x").alias("y"), F.col("part").alias("y_part"), F.col("excess").alias("y_excess")))
-    lower = (F.col("y_excess") < F.col("excess")) | ((F.col("y_excess") == F.col("excess")) & (F.col("y") < F.col("x")))
-    sharing = (grams.where("rarity is not null").join(lead, ["crowd", "gram"]).where(lower & (F.col("part") != F.col("y_part")))
-               .select("x", "y"))
+    grams = (seen.select("crowd", "x", "part", "excess", F.size("d").alias("n_d"), F.explode("d").alias("gram"))
+             .join(rarity.where("rarity > 1"), ["crowd", "gram"], "left")
+             .select("*", (F.col("n_d") - place + 1).alias("left")).where("rarity is not null"))
+    lead = grams.where(F.col("left") >= F.greatest(F.ceil("excess"), F.lit(1))).select(
+        "crowd", "gram", *[F.col(c).alias(f"{c}_y") for c in ("x", "part", "excess", "left")])
+    lower = (F.col("excess_y") < F.col("excess")) | ((F.col("excess_y") == F.col("excess")) & (F.col("x_y") < F.col("x")))
+    enough = 2 * F.least("left", "left_y") >= F.col("excess") + F.col("excess_y")
+    sharing = (grams.join(lead, ["crowd", "gram"]).where(lower & enough & (F.col("part") != F.col("part_y")))
+               .select("x", F.col("x_y").alias("y")))
     return direct.union(sharing).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
@@ -234,10 +235,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = (crowds.join(found.withColumnRenamed("component", "part"), "node", "left")
                .select(F.col("component").alias("crowd"), F.col("node").alias("x"), F.coalesce("part", "node").alias("part")))
     more = _links(_crowd_pairs(members, docs, percent), reps, docs, percent)
-    found = components(links.union(more))
-
-    of_class = classes.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "set_a", "set_b", F.coalesce("component", "rep").alias("component_id"))
+    part = found.select(F.col("node"), F.col("component").alias("part"))
+    for end in ("a", "b"):
+        more = more.join(part.withColumnRenamed("node", end), end, "left").select(
+            F.coalesce("part", end).alias(end), "b" if end == "a" else "a")
+    joined = components(more).select(F.col("node").alias("part"), "component")
+
+    of_class = (classes.join(part.withColumnRenamed("node", "rep"), "rep", "left").withColumn("part", F.coalesce("part", "rep"))
+                .join(joined, "part", "left").select("set_a", "set_b", F.coalesce("component", "part").alias("component_id")))
     return (sets.select("doc_id", "n_shingles", "set_a", "set_b").join(cut(of_class), ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"))
