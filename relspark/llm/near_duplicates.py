@@ -173,7 +173,8 @@ def _crowd_pairs(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     """
     allowed = (100 - percent) / (100 + percent)
     text = lambda key, name: docs.select(F.col("doc_id").alias(key), F.col("text").alias(name))
-    raw = cut(members.join(text("x", "text_x"), "x").join(text("crowd", "text_a"), "crowd")
+    # Merge joins: as a broadcast, texts and shingles would pass through the driver.
+    raw = cut(members.join(text("x", "text_x").hint("merge"), "x").join(text("crowd", "text_a").hint("merge"), "crowd")
               .select("crowd", "x", "part", "text_x", "text_a")
               .mapInArrow(_differences, "crowd long, x long, part long, n long, apart array<long>"))
     sizes = raw.groupBy("crowd").agg(F.count(F.lit(1)).alias("size"))
@@ -190,13 +191,13 @@ def _crowd_pairs(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     rarity = held.select("crowd", "gram", F.when(F.col("common"), F.col("size") - F.col("holders")).otherwise(F.col("holders")).alias("rarity"))
     place = F.row_number().over(Window.partitionBy("x").orderBy(F.asc_nulls_first("rarity"), "gram"))
     grams = (seen.select("crowd", "x", "part", "excess", F.size("d").alias("n_d"), F.explode("d").alias("gram"))
-             .join(rarity.where("rarity > 1"), ["crowd", "gram"], "left")
+             .join(rarity.where("rarity > 1").hint("merge"), ["crowd", "gram"], "left")
              .select("*", (F.col("n_d") - place + 1).alias("left")).where("rarity is not null"))
     lead = grams.where(F.col("left") >= F.greatest(F.ceil("excess"), F.lit(1))).select(
         "crowd", "gram", *[F.col(c).alias(f"{c}_y") for c in ("x", "part", "excess", "left")])
     lower = (F.col("excess_y") < F.col("excess")) | ((F.col("excess_y") == F.col("excess")) & (F.col("x_y") < F.col("x")))
     enough = 2 * F.least("left", "left_y") >= F.col("excess") + F.col("excess_y")
-    sharing = (grams.join(lead, ["crowd", "gram"]).where(lower & enough & (F.col("part") != F.col("part_y")))
+    sharing = (grams.join(lead.hint("merge"), ["crowd", "gram"]).where(lower & enough & (F.col("part") != F.col("part_y")))
                .select("x", F.col("x_y").alias("y")))
     return direct.union(sharing).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
