@@ -173,8 +173,7 @@ def _crowd_pairs(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     """
     allowed = (100 - percent) / (100 + percent)
     text = lambda key, name: docs.select(F.col("doc_id").alias(key), F.col("text").alias(name))
-    # Merge joins: as a broadcast, texts and shingles would pass through the driver.
-    raw = cut(members.join(text("x", "text_x").hint("merge"), "x").join(text("crowd", "text_a").hint("merge"), "crowd")
+    raw = cut(members.join(text("x", "text_x"), "x").join(text("crowd", "text_a"), "crowd")
               .select("crowd", "x", "part", "text_x", "text_a")
               .mapInArrow(_differences, "crowd long, x long, part long, n long, apart array<long>"))
     sizes = raw.groupBy("crowd").agg(F.count(F.lit(1)).alias("size"))
@@ -190,6 +189,7 @@ def _crowd_pairs(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame
               .select("x", F.col("y.x").alias("y")))
     rarity = held.select("crowd", "gram", F.when(F.col("common"), F.col("size") - F.col("holders")).otherwise(F.col("holders")).alias("rarity"))
     place = F.row_number().over(Window.partitionBy("x").orderBy(F.asc_nulls_first("rarity"), "gram"))
+    # Merge joins: as a broadcast, the shingles would pass through the driver.
     grams = (seen.select("crowd", "x", "part", "excess", F.size("d").alias("n_d"), F.explode("d").alias("gram"))
              .join(rarity.where("rarity > 1").hint("merge"), ["crowd", "gram"], "left")
              .select("*", (F.col("n_d") - place + 1).alias("left")).where("rarity is not null"))
