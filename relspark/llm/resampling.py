@@ -1,9 +1,11 @@
 """Quality filter by importance resampling.
 
-Target text and each kind of unwanted text get a generative model over hashed n-grams: words, the letters they
-begin with, and runs of word shapes (capitals, trailing symbols, digits, repeats). A document's importance is the ratio of the target model
-to the likeliest unwanted one. A sample without replacement in proportion to these weights is the top k of the
-log weights after adding Gumbel noise.
+Target text, all raw text and each labelled kind of unwanted text get a generative model over hashed n-grams: words,
+the letters they begin with, and runs of word shapes (capitals, trailing symbols, digits, repeats). A document's
+importance is the ratio of the target model to the likeliest of the others. The raw model learns from every document,
+so it also finds unwanted text of a kind that nobody labelled: its n-grams are common in the raw text and missing in
+the target. A sample without replacement in proportion to these weights is the top k of the log weights after adding
+Gumbel noise.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ LABELLED_ROWS = 20_000
 SHAPE_RUN = 4
 LEAST_EVIDENCE = 30.0
 LEAST_LOG_RATIO = 4.5
+LEAST_RAW_LOG_RATIO = 3.0
+RAW_BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6)
 COPY_SAMPLES = 4
 
@@ -32,12 +36,9 @@ _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _SENTENCE = np.zeros(256, bool)
 _SENTENCE[list(b".,;:?!'\")")] = True
-_UPPER, _LOWER, _DIGIT = (np.isin(np.arange(256), list(r)) for r in (range(65, 91), range(97, 123), range(48, 58)))
-
-
-def _within(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
-    return total[ends] - total[starts]
+# Capitals, small letters and digits are summed in three fields of 21 bits of one number.
+_CLASSES = np.zeros(256, np.uint64)
+_CLASSES[65:91], _CLASSES[97:123], _CLASSES[48:58] = 1, 1 << 21, 1 << 42
 
 
 def ngrams(t: W.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +52,9 @@ def ngrams(t: W.Texts) -> tuple[np.ndarray, np.ndarray]:
     low = W.LOWER[t.data]
     words, owner = W.hash_spans(low, w.starts, ends), w.owners()
     last = t.data[w.ends - 1]
-    upper, lower, digit = (_within(f[t.data], w.starts, w.ends) for f in (_UPPER, _LOWER, _DIGIT))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CLASSES[t.data])])
+    classes = total[w.ends] - total[w.starts]
+    upper, lower, digit = (classes >> np.uint64(shift) & np.uint64((1 << 21) - 1) for shift in (0, 21, 42))
     repeat = np.concatenate([[False], (words[1:] == words[:-1]) & (owner[1:] == owner[:-1])])
     shape = ((upper > 1) & (lower == 0)) + 2 * (_PUNCTUATION[last] & ~_SENTENCE[last]) + 4 * repeat + 8 * (digit > 0)
     runs = W.phrases(shape.astype(np.uint64) + np.uint64(1), SHAPE_RUN)
@@ -94,51 +97,104 @@ def _documents_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                           pa.array(n)], names=["gram", "kind", "n"])
 
 
+def _clear_ratio(a: Column, b: Column, target: int, other: int, least: float) -> Column:
+    """Log ratio of an n-gram in ``a`` of ``target`` and ``b`` of ``other`` documents; 0 unless it is clear.
+
+    It is clear with a log ratio of at least ``least`` and enough evidence, so words that a small sample happens to
+    hold on one side only don't add up over a long text.
+    """
+    ratio = F.log((a + 0.5) / (target + 1)) - F.log((b + 0.5) / (other + 1))
+    even = (a + b) / max(1, target + other)
+    part = lambda n, of: F.when(n > 0, n * F.log(n / (even * max(1, of)))).otherwise(0)
+    return F.when((F.abs(ratio) >= least) & (2 * (part(a, target) + part(b, other)) >= LEAST_EVIDENCE), ratio).otherwise(0.0)
+
+
 def log_ratios(examples: DataFrame, kinds: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams that tell target text from an unwanted kind, sorted, and their log ratios per kind.
 
     ``examples`` holds ``text`` and ``kind``: 0 for target text, 1 to ``kinds`` for the unwanted ones. An n-gram
-    counts once per document. It stays in a model only with a clear ratio and enough evidence, so words that a
-    small sample happens to hold in one kind only don't add up over a long text.
+    counts once per document and stays in a model only with a clear ratio.
     """
     examples = cut(examples.select("text", "kind"))
     size = {r["kind"]: r["count"] for r in examples.groupBy("kind").count().collect()}
     counts = examples.mapInArrow(_documents_with, "gram long, kind int, n long").groupBy("gram").agg(
         *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(kinds + 1)])
-
-    def clear(k: int) -> tuple[Column, Column]:
-        target, other = size.get(0, 0), size.get(k, 0)
-        a, b = F.col("n0"), F.col(f"n{k}")
-        ratio = F.log((a + 0.5) / (target + 1)) - F.log((b + 0.5) / (other + 1))
-        even = (a + b) / max(1, target + other)
-        part = lambda n, of: F.when(n > 0, n * F.log(n / (even * max(1, of)))).otherwise(0)
-        strong = (F.abs(ratio) >= LEAST_LOG_RATIO) & (2 * (part(a, target) + part(b, other)) >= LEAST_EVIDENCE)
-        return F.when(strong, ratio).otherwise(0.0), strong
-
-    parts = [clear(k) for k in range(1, kinds + 1) if size.get(0) and size.get(k)]
+    parts = [_clear_ratio(F.col("n0"), F.col(f"n{k}"), size[0], size[k], LEAST_LOG_RATIO)
+             for k in range(1, kinds + 1) if size.get(0) and size.get(k)]
     if not parts:
         return np.empty(0, np.uint64), np.empty((0, 1))
-    rows = counts.where(sum((s.cast("int") for _, s in parts), F.lit(0)) > 0).select(
-        "gram", *[r.alias(f"r{i}") for i, (r, _) in enumerate(parts)]).toArrow()
+    names = [f"r{i}" for i in range(len(parts))]
+    rows = counts.select("gram", *[r.alias(n) for n, r in zip(names, parts)]).where(
+        " or ".join(f"{n} != 0" for n in names)).toArrow()
     grams = rows["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    return grams[order], np.column_stack([rows[f"r{i}"].to_numpy() for i in range(len(parts))])[order]
+    return grams[order], np.column_stack([rows[n].to_numpy() for n in names])[order]
+
+
+def _buckets(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of n-grams in two tables; two n-grams hardly ever share both."""
+    low = np.uint64(RAW_BUCKETS - 1)
+    return (hashes & low).astype(np.int64), (hashes >> np.uint64(32) & low).astype(np.int64) + RAW_BUCKETS
+
+
+def _raw_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of a partition, and target documents among them, that hold an n-gram of each bucket.
+
+    The last place counts the documents themselves.
+    """
+    counts = np.zeros((2, 2 * RAW_BUCKETS + 1), np.int64)
+    for batch in W.chunks(batches, rows=1 << 16):
+        hashes, owner = ngrams(W.texts(batch.column("text")))
+        target = batch.column("target").to_numpy(zero_copy_only=False).astype(bool)
+        by_text = np.argsort(owner.astype(np.uint16), kind="stable")
+        first = np.searchsorted(owner[by_text], np.arange(batch.num_rows + 1))
+        places = np.stack(_buckets(hashes[by_text]))
+        for i, (start, end) in enumerate(zip(first, first[1:])):
+            counts[0, places[:, start:end]] += 1  # a repeated place counts once
+            if target[i]:
+                counts[1, places[:, start:end]] += 1
+        counts[:, -1] += batch.num_rows, target.sum()
+    used = np.flatnonzero(counts[0])
+    for start in range(0, len(used), 1 << 16):
+        part = used[start:start + (1 << 16)]
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, counts[:, part])],
+                                         names=["place", "n", "target"])
+
+
+def raw_log_ratios(docs: DataFrame) -> np.ndarray:
+    """Log ratio of target text to all text for every bucket of n-grams; 0 where it isn't clear.
+
+    ``docs`` holds every ``text`` and whether it is a labelled ``target``. Copies count on both sides alike.
+    """
+    counts = cut(docs.select("text", "target").mapInArrow(_raw_counts, "place int, n long, target long")
+                 .groupBy("place").agg(F.sum("n").alias("n"), F.sum("target").alias("target")))
+    ratios = np.zeros(2 * RAW_BUCKETS, np.float32)
+    size = counts.where(F.col("place") == 2 * RAW_BUCKETS).first()
+    if size is not None and size["target"]:
+        ratio = _clear_ratio(F.col("target"), F.col("n"), size["target"], size["n"], LEAST_RAW_LOG_RATIO)
+        clear = counts.where(F.col("place") < 2 * RAW_BUCKETS).select("place", ratio.alias("r")).where("r != 0").toArrow()
+        ratios[clear["place"].to_numpy()] = clear["r"].to_numpy()
+    return ratios
 
 
-def log_weights(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``doc_id`` and the ``log_weight`` of every whole text: target against the likeliest unwanted kind."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def log_weights(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], raw: np.ndarray) -> DataFrame:
+    """``doc_id`` and the ``log_weight`` of every whole text: target against the likeliest of raw and unwanted text."""
+    shared = docs.sparkSession.sparkContext.broadcast((*model, raw))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, ratios = shared.value
+        grams, ratios, raw = shared.value
         for batch in W.chunks(batches):
-            total = np.zeros((batch.num_rows, ratios.shape[1]))
+            hashes, owner = ngrams(W.texts(batch.column("text")))
+            total = np.zeros((batch.num_rows, ratios.shape[1] + 1))
             if len(grams):
-                hashes, owner = ngrams(W.texts(batch.column("text")))
                 at = np.minimum(np.searchsorted(grams, hashes), len(grams) - 1)
                 hit = np.flatnonzero(grams[at] == hashes)
                 once = np.unique(owner[hit] * len(grams) + at[hit])
-                np.add.at(total, once // len(grams), ratios[once % len(grams)])
+                np.add.at(total[:, :-1], once // len(grams), ratios[once % len(grams)])
+            one, two = (raw[places] for places in _buckets(hashes))
+            hit = np.flatnonzero((one != 0) & (two != 0))
+            once = hit[np.unique(np.rec.fromarrays([owner[hit], hashes[hit]]), return_index=True)[1]]
+            np.add.at(total[:, -1], owner[once], np.where(np.abs(one) < np.abs(two), one, two)[once])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total.min(1))], names=["doc_id", "log_weight"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, log_weight double")
@@ -148,19 +204,22 @@ def resample(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS,
     """The sampled documents as ``doc_id, log_weight, sample_key``.
 
     ``docs`` needs ``doc_id`` and ``text``; ``labels`` needs ``doc_id, quality, toxic`` (0 or 1). Target text is
-    of quality 1 and not toxic; the unwanted kinds are low quality and toxic text. The models learn from at most
-    ``labelled`` labelled rows. The sample is as large as the number of documents that are likelier target text
+    of quality 1 and not toxic; the unwanted kinds are low quality and toxic text. Their models learn from at most
+    ``labelled`` labelled rows, the raw model from all documents. The sample is as large as the number of documents that are likelier target text
     than not; ``seed`` fixes it. Null and blank texts have no n-grams and weigh as much as target text. Without
-    labels of both sides all weights are equal and every document is kept.
+    target labels all weights are equal and every document is kept.
     """
     kind = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
     chosen = (labels.select("doc_id", kind.alias("kind")).where("kind is not null").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled))
+    chosen = cut(chosen)
     examples = without_copies(cut(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")))
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left").select(
+        "text", F.coalesce(F.col("kind") == 0, F.lit(False)).alias("target"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    scored = cut(log_weights(docs, log_ratios(examples, 2))
+    scored = cut(log_weights(docs, log_ratios(examples, 2), raw_log_ratios(marked))
                  .withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform))))
-    likely = scored.where(F.col("log_weight") > -LEAST_LOG_RATIO).count()
+    likely = scored.where(F.col("log_weight") > -LEAST_RAW_LOG_RATIO).count()
     return take_smallest(scored, ((F.lit(1e5) - F.col("sample_key")) * (1 << 40)).cast("long"), likely, ["doc_id"])
 
 

@@ -76,6 +76,23 @@ def test_resampling_keeps_clean_text(spark, sf):
     assert resampling.resample(docs, labels.where("false")).count() == 3
 
 
+def test_resampling_finds_unwanted_text_without_labels(spark):
+    """Made-up texts: one in ten is of a kind that no label names. Copies of a clean text stay."""
+    rng = np.random.default_rng(5)
+    common = np.array([f"plain{i}" for i in range(400)])
+    odd = np.array([f"junk{i}" for i in range(20)])
+    rows = []
+    for i in range(3000):
+        words = rng.choice(common, 60, replace=False)
+        if i % 10 == 3:
+            words[:20] = rng.permutation(odd)
+        rows.append((i, " ".join(words) if i % 10 != 4 else "one clean notice that many pages repeat word for word"))
+    docs = spark.createDataFrame([*rows, (3000, None), (3001, ""), (3001, "")], "doc_id long, text string")
+    labels = docs.where("doc_id % 10 != 3 and doc_id % 3 = 0").selectExpr("doc_id", "1 as quality", "0 as toxic")
+    kept = [r.doc_id for r in resampling.resample(docs, labels).collect()]
+    assert sorted(kept) == [*(i for i in range(3001) if i % 10 != 3), 3001, 3001]
+
+
 def test_pipeline_stages_follow_each_other(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
