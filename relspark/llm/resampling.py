@@ -29,6 +29,8 @@ LEAST_EVIDENCE = 30.0
 LEAST_LOG_RATIO = 4.5
 LEAST_RAW_LOG_RATIO = 3.0
 RAW_BUCKETS = 1 << 20
+ROW_BUCKETS = 16
+TASK_PARTITIONS = 16
 PREFIXES = (4, 5, 6)
 COPY_SAMPLES = 4
 
@@ -137,42 +139,50 @@ def _buckets(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes & low).astype(np.int64), (hashes >> np.uint64(32) & low).astype(np.int64) + RAW_BUCKETS
 
 
-def _raw_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of a partition, and target documents among them, that hold an n-gram of each bucket.
-
-    The last place counts the documents themselves.
-    """
-    counts = np.zeros((2, 2 * RAW_BUCKETS + 1), np.int64)
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of a task's texts that hold an n-gram of each bucket, ``ROW_BUCKETS`` buckets a row."""
+    counts = np.zeros(2 * RAW_BUCKETS, np.int64)
     for batch in W.chunks(batches, rows=1 << 16):
         hashes, owner = ngrams(W.texts(batch.column("text")))
-        target = batch.column("target").to_numpy(zero_copy_only=False).astype(bool)
         by_text = np.argsort(owner.astype(np.uint16), kind="stable")
         first = np.searchsorted(owner[by_text], np.arange(batch.num_rows + 1))
-        places = np.stack(_buckets(hashes[by_text]))
-        for i, (start, end) in enumerate(zip(first, first[1:])):
-            counts[0, places[:, start:end]] += 1  # a repeated place counts once
-            if target[i]:
-                counts[1, places[:, start:end]] += 1
-        counts[:, -1] += batch.num_rows, target.sum()
-    used = np.flatnonzero(counts[0])
-    for start in range(0, len(used), 1 << 16):
-        part = used[start:start + (1 << 16)]
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, counts[:, part])],
-                                         names=["place", "n", "target"])
-
-
-def raw_log_ratios(docs: DataFrame) -> np.ndarray:
-    """Log ratio of target text to all text for every bucket of n-grams; 0 where it isn't clear.
-
-    ``docs`` holds every ``text`` and whether it is a labelled ``target``. Copies count on both sides alike.
+        for places in _buckets(hashes[by_text]):
+            for start, end in zip(first, first[1:]):
+                counts[places[start:end]] += 1  # a repeated place counts once
+    table = counts.reshape(-1, ROW_BUCKETS)
+    used = np.flatnonzero(table.any(1))
+    for start in range(0, len(used), 1 << 13):
+        part = used[start:start + (1 << 13)]
+        yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, table[part].T.copy())],
+                                         names=["row", *[f"n{i}" for i in range(ROW_BUCKETS)]])
+
+
+def bucket_counts(docs: DataFrame) -> DataFrame:
+    """How many texts hold an n-gram of each bucket: ``place, n``.
+
+    A task's counts fill a table of fixed size, so each task reads several partitions to shuffle fewer of them.
+    """
+    texts = docs.select("text")
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-texts.rdd.getNumPartitions() // TASK_PARTITIONS))
+    names = [f"n{i}" for i in range(ROW_BUCKETS)]
+    return (texts.coalesce(tasks).mapInArrow(_count_buckets, "row long, " + ", ".join(f"{n} long" for n in names))
+            .groupBy("row").agg(*[F.sum(n).alias(n) for n in names])
+            .select("row", F.posexplode(F.array(*names)).alias("i", "n"))
+            .select((F.col("row") * ROW_BUCKETS + F.col("i")).alias("place"), "n"))
+
+
+def raw_log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
+    """Log ratio of ``target`` texts to all ``docs`` for every bucket of n-grams; 0 where it isn't clear.
+
+    Copies count on both sides alike.
     """
-    counts = cut(docs.select("text", "target").mapInArrow(_raw_counts, "place int, n long, target long")
-                 .groupBy("place").agg(F.sum("n").alias("n"), F.sum("target").alias("target")))
     ratios = np.zeros(2 * RAW_BUCKETS, np.float32)
-    size = counts.where(F.col("place") == 2 * RAW_BUCKETS).first()
-    if size is not None and size["target"]:
-        ratio = _clear_ratio(F.col("target"), F.col("n"), size["target"], size["n"], LEAST_RAW_LOG_RATIO)
-        clear = counts.where(F.col("place") < 2 * RAW_BUCKETS).select("place", ratio.alias("r")).where("r != 0").toArrow()
+    n_target = target.count()
+    if n_target:
+        held = bucket_counts(target).withColumnRenamed("n", "held")
+        ratio = _clear_ratio(F.coalesce("held", F.lit(0)), F.col("n"), n_target, docs.count(), LEAST_RAW_LOG_RATIO)
+        clear = (bucket_counts(docs).join(held.hint("merge"), "place", "left").select("place", ratio.alias("r"))
+                 .where("r != 0").toArrow())
         ratios[clear["place"].to_numpy()] = clear["r"].to_numpy()
     return ratios
 
@@ -205,19 +215,18 @@ def resample(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS,
 
     ``docs`` needs ``doc_id`` and ``text``; ``labels`` needs ``doc_id, quality, toxic`` (0 or 1). Target text is
     of quality 1 and not toxic; the unwanted kinds are low quality and toxic text. Their models learn from at most
-    ``labelled`` labelled rows, the raw model from all documents. The sample is as large as the number of documents that are likelier target text
-    than not; ``seed`` fixes it. Null and blank texts have no n-grams and weigh as much as target text. Without
+    ``labelled`` labelled rows, the raw model from all documents. The sample is as large as the number of documents
+    that are likelier target text than not; ``seed`` fixes it. Null and blank texts have no n-grams and weigh as much as target text. Without
     target labels all weights are equal and every document is kept.
     """
     kind = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
     chosen = (labels.select("doc_id", kind.alias("kind")).where("kind is not null").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled))
-    chosen = cut(chosen)
-    examples = without_copies(cut(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")))
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left").select(
-        "text", F.coalesce(F.col("kind") == 0, F.lit(False)).alias("target"))
+    labelled_docs = cut(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    model = log_ratios(without_copies(labelled_docs), 2)
+    raw = raw_log_ratios(docs, labelled_docs.where("kind = 0"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    scored = cut(log_weights(docs, log_ratios(examples, 2), raw_log_ratios(marked))
+    scored = cut(log_weights(docs, model, raw)
                  .withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform))))
     likely = scored.where(F.col("log_weight") > -LEAST_RAW_LOG_RATIO).count()
     return take_smallest(scored, ((F.lit(1e5) - F.col("sample_key")) * (1 << 40)).cast("long"), likely, ["doc_id"])
