@@ -13,22 +13,22 @@ def components(links: DataFrame) -> DataFrame:
 
     In every round each node hands the smallest name in its neighbourhood to its larger neighbours, then links
     are drawn to the names instead of the nodes, so a chain of n links takes about log n rounds. Only the
-    number of changed rows reaches the driver.
+    number of changed rows reaches the driver; merge joins keep it so, where a broadcast would pass links through it.
     """
     edges = cut(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
                 .where("node <> to").distinct())
     while True:
         both = edges.union(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        low = both.groupBy("node").agg(F.min("to").alias("low")).withColumn("low", F.least("low", "node"))
+        low = cut(both.groupBy("node").agg(F.min("to").alias("low")).withColumn("low", F.least("low", "node")))
         # Larger neighbours move to the smallest one.
-        far = cut(both.where("to > node").join(cut(low), "node")
+        far = cut(both.where("to > node").join(low.hint("merge"), "node")
                   .select(F.col("to").alias("node"), F.col("low").alias("to"))
                   .union(low.where("low < node").select("node", F.col("low").alias("to"))).distinct())
         # Smaller neighbours move to the smallest one.
         least = cut(far.groupBy("node").agg(F.min("to").alias("low")))
-        near = cut(far.join(least, "node").where("to <> low").select(F.col("to").alias("node"), F.col("low").alias("to"))
+        near = cut(far.join(least.hint("merge"), "node").where("to <> low").select(F.col("to").alias("node"), F.col("low").alias("to"))
                    .union(least.select("node", F.col("low").alias("to"))).distinct())
-        same = near.count() == edges.count() and near.join(edges, ["node", "to"], "left_anti").isEmpty()
+        same = near.count() == edges.count() and near.join(edges.hint("merge"), ["node", "to"], "left_anti").isEmpty()
         edges = near
         if same:
             break
