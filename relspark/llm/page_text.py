@@ -174,8 +174,10 @@ def label_counts(html: str) -> Counter:
 
 def learn_weights(pages: DataFrame, labelled: int = LABELLED_PAGES) -> dict[tuple[str, str], float]:
     """Weights of words and tags by place, from at most ``labelled`` pages that hold an ``article`` element."""
-    sample = (pages.where(F.col("html").contains("<article") & F.col("html").contains("</article>"))
-              .select("html").orderBy(F.xxhash64("html")).limit(labelled))
+    marked = pages.where(F.col("html").contains("<article") & F.col("html").contains("</article>"))
+    # Ids are chosen first, so that no task receives the pages themselves.
+    chosen = marked.select("page_id", F.xxhash64("html").alias("key")).orderBy("key", "page_id").limit(labelled)
+    sample = marked.join(F.broadcast(chosen.select("page_id").distinct()), "page_id", "left_semi").select("html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
