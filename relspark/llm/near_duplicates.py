@@ -139,8 +139,8 @@ def _links(pairs: DataFrame, reps: DataFrame, docs: DataFrame, percent: int) ->
                .where((100 * small >= percent * large) & (flips <= most_flips(percent / 100)))
                .select("a", "b"))
     text = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return cut(near.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
-               .mapInArrow(_confirm(percent), "a long, b long"))
+    return (near.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
+            .mapInArrow(_confirm(percent), "a long, b long"))
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,12 +219,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                   .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")))
     reps = sets.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     entries = reps.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("band"))
-    hubs = cut(entries.groupBy("band").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1"))
+    hubs = entries.groupBy("band").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = cut(entries.join(hubs, "band").select("band", "rep", "hub", "n"))
     first = shared.where("rep <> hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
-    links = _links(first, reps, docs, percent)
-    found = components(links)
+    found = components(_links(first, reps, docs, percent))
 
     apart = F.coalesce("part", "rep") != F.coalesce("hub_part", "hub")
     home = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_part"))

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from relspark.llm import byte_bpe, context_tree, near_duplicates, packing, page_text, shared_passages
 from relspark.llm import word_languages
 from relspark.llm import words as W
+from relspark.llm.components import components
 from relspark.llm.phrase_index import PhraseIndex
 from relspark.llm.transducer import Lexicon, compile_lexicon
 
@@ -86,6 +87,27 @@ def test_crowds_of_near_copies_keep_every_link(spark, percent):
     assert proposed.count() < 0.4 * len(texts) ** 2 / 2
 
 
+@pytest.mark.parametrize("links", [
+    [(i * 7919 % 1009, (i + 1) * 7919 % 1009) for i in range(1000)], [(500, i) for i in range(400)], [(3, 2), (2, 3), (9, 5)], []])
+def test_components_need_few_jobs(spark, links):
+    """A chain in mixed order, a star, repeated links and none."""
+    root = {x: x for link in links for x in link}
+    for _ in root:
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    sc = spark.sparkContext
+    table = spark.createDataFrame(links, "a long, b long").coalesce(1)
+    sc.setJobGroup(f"components-{len(links)}", "")
+    found = components(table)
+    jobs = sc.statusTracker().getJobIdsForGroup(f"components-{len(links)}")
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.node: r.component for r in found.collect()} == root
+    assert 0 < len(jobs) <= 12
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 95])
 def test_bands_rarely_miss_a_pair_at_the_threshold(percent):
     column = pa.array(["one two three four five six"])
