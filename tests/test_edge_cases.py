@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from relspark.functions import json_doc
 from relspark.operators.sampling import take_smallest
-from relspark.plans import fortunes, printers, profiles, staff
+from relspark.plans import fortunes, locks, printers, profiles, staff
 
 
 @pytest.fixture
@@ -72,3 +72,22 @@ def test_smallest_rows_of_any_number(spark, n):
     rows = spark.range(40_000).withColumn("key", F.pmod(F.xxhash64("id"), F.lit(20_000)))
     want = sorted((r.key, r.id) for r in rows.collect())[:n]
     assert sorted((r.key, r.id) for r in take_smallest(rows, F.col("key"), n, ["id"]).collect()) == want
+
+
+def test_processes_that_wait_alike_are_followed_as_one(folder, spark):
+    """A table with many holders and waiters, a chain behind it, a loop, and processes that hold what they await."""
+    wanted = [("t", pid, True) for pid in range(40)] + [("t", pid, False) for pid in range(40, 90)]
+    wanted += [("u", 40, True), ("u", 200, False), ("v", 200, True), ("v", 201, False), ("u", 201, True), ("w", 300, True)]
+    wanted += [("x", pid, granted) for pid in (400, 401, 402) for granted in (True, False)]
+    rows = [(pid, "relation", name, None, None, None, granted) for name, pid, granted in wanted]
+    base = folder("lock_requests", rows, "pid long, lock_type string, relname string, page int, tuple int, xid long, granted boolean")
+    depth, level = {}, {(a, b) for r, a, g in wanted for q, b, h in wanted if r == q and g and not h and a != b}
+    edges, hops = level, 1
+    while level:
+        depth |= {pair: hops for pair in level}
+        hops += 1
+        level = {(a, c) for a, b in level for x, c in edges if x == b and a != c} - set(depth)
+    got = locks.wait_chains(spark, base).collect()
+    assert len(got) == len(depth) and {(r.holder_pid, r.waiter_pid): r.depth for r in got} == depth
+    assert max(depth.values()) == 3
+    assert locks.lock_kinds(spark.read.parquet(f"{base}/lock_requests.parquet")).select("kind").distinct().count() == 6
