@@ -157,30 +157,33 @@ FROM w WHERE prev_reading_id IS NOT NULL
 """
 
 
+TASK_READINGS = 500_000
+
+
 def readings_trailing_hour_avg(spark: SparkSession, base: str, hours: int = 1,
                                bucket_hours: int = 24) -> DataFrame:
     """Mean temperature of the sensor over ``[t - hours, t]`` for every reading at ``t``.
 
-    Each task holds one sensor and one ``bucket_hours`` slice plus a copy of
-    the readings in the last ``hours`` of the slice before it.
+    Readings are dealt out by sensor and ``bucket_hours`` slice; those of the last ``hours`` of a slice also go to
+    the next one. The number of tasks follows the number of readings, so that of a task's readings does not.
     """
     if bucket_hours < hours:
         raise ValueError("bucket_hours must cover the window length")
     length = hours * 3_600_000_000
     width = bucket_hours * 3_600_000_000
-    v = (valid_readings(_readings(spark, base))
-         .select("reading_id", "sensor_id", "event_time", "temperature",
-                 F.unix_micros("event_time").alias("_t")))
-    v = v.withColumn("_b", F.floor(F.col("_t") / F.lit(width)).cast("long"))
-    home = v.withColumn("_home", F.lit(True))
-    halo = (v.where(F.col("_t") >= (F.col("_b") + 1) * F.lit(width) - F.lit(length))
-            .withColumn("_b", F.col("_b") + 1).withColumn("_home", F.lit(False)))
+    readings = _readings(spark, base).select("reading_id", "sensor_id", "event_time", "temperature")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-readings.count() // TASK_READINGS))
+    t = F.unix_micros("event_time")
+    home = F.floor(t / F.lit(width)).cast("long")
+    slices = F.when(t >= (home + 1) * F.lit(width) - F.lit(length), F.array(home, home + 1)).otherwise(F.array(home))
+    both = (valid_readings(readings.repartition(tasks, "reading_id"))
+            .select("*", t.alias("_t"), F.posexplode(slices).alias("_later", "_b"))
+            .repartition(tasks, "sensor_id", "_b"))
     w = Window.partitionBy("sensor_id", "_b").orderBy("_t").rangeBetween(-length, 0)
-    both = home.unionByName(halo)
-    return (both.select("reading_id", "sensor_id", "event_time", "_home",
+    return (both.select("reading_id", "sensor_id", "event_time", "_later",
                         F.count(F.lit(1)).over(w).alias("n"),
                         F.avg(F.col("temperature").cast("double")).over(w).alias("avg_temp"))
-            .where("_home").drop("_home"))
+            .where("_later = 0").drop("_later"))
 
 
 READINGS_TRAILING_HOUR_AVG_SQL = f"""

@@ -1,5 +1,6 @@
 """Rules on rows that are made up for the tests, with expected values written out."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from relspark.functions import json_doc
 from relspark.operators.sampling import take_smallest
-from relspark.plans import fortunes, locks, printers, profiles, staff
+from relspark.plans import fortunes, locks, printers, profiles, readings, staff
 
 
 @pytest.fixture
@@ -91,3 +92,17 @@ def test_processes_that_wait_alike_are_followed_as_one(folder, spark):
     assert len(got) == len(depth) and {(r.holder_pid, r.waiter_pid): r.depth for r in got} == depth
     assert max(depth.values()) == 3
     assert locks.lock_kinds(spark.read.parquet(f"{base}/lock_requests.parquet")).select("kind").distinct().count() == 6
+
+
+def test_trailing_average_spreads_with_the_readings(folder, spark, monkeypatch):
+    monkeypatch.setattr(readings, "TASK_READINGS", 20)
+    start = datetime(2024, 1, 1, 22)
+    rows = [(i, i % 3, start + timedelta(minutes=i // 2), Decimal(i % 50)) for i in range(600)]
+    base = folder("readings", rows + rows[:30], "reading_id long, sensor_id long, event_time timestamp, temperature decimal(5,2)")
+    averages = readings.readings_trailing_hour_avg(spark, base)
+    assert averages.rdd.getNumPartitions() == 32
+    got = {r.reading_id: (r.n, round(r.avg_temp, 6)) for r in averages.collect()}
+    for i, sensor, at, _ in rows:
+        near = [float(t) for _, s, u, t in rows if s == sensor and at - timedelta(hours=1) <= u <= at]
+        assert got.pop(i) == (len(near), round(sum(near) / len(near), 6))
+    assert not got
