@@ -30,6 +30,7 @@ CHAIN = 32
 CONTEXT = 8
 ROUNDS = 10
 RATE = 0.3
+CHUNK_BYTES = 1 << 20  # the chances of a text's words take about a hundred times its size
 _LETTER = regex.compile(r"\p{L}")
 LONGEST_WORD = 60
 PIECE = 24
@@ -191,6 +192,27 @@ def train(labelled: DataFrame, per_language: int = LABELLED_PER_LANGUAGE) -> Fie
     return learn(sample["text"].combine_chunks(), sample["lang"].to_pylist()) if sample.num_rows else None
 
 
+def recognise(batches: Iterator[pa.RecordBatch], f: Field | None) -> Iterator[pa.RecordBatch]:
+    """Language, its share and the shares of all languages for every ``text``, beside its ``doc_id``."""
+    for batch in W.chunks(batches, limit=CHUNK_BYTES):
+        rows = []
+        if f is not None:
+            read = Read(W.texts(batch.column("text"), lower=True))
+            total = np.vstack([np.zeros(len(f.languages)), np.cumsum(read.chances(f), 0)])
+            shares = (total[read.first[1:]] - total[read.first[:-1]]) / np.maximum(np.diff(read.first), 1)[:, None]
+        for i, text in enumerate(batch.column("text").to_pylist()):
+            if f is None or not text or not _LETTER.search(text) or not shares[i].any():
+                rows.append(("und", 0.0, {}))
+            else:
+                best = int(shares[i].argmax())
+                rows.append((f.languages[best], min(1.0, float(shares[i, best])), dict(zip(f.languages, shares[i].tolist()))))
+        names, scores, parts = zip(*rows)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+             pa.array([list(p.items()) for p in parts], pa.map_(pa.string(), pa.float64()))],
+            names=["doc_id", "lang_pred", "score", "shares"])
+
+
 def identify(docs: DataFrame, field: Field | None) -> DataFrame:
     """``doc_id, lang_pred, score`` and ``shares``, the mean chance of each language over the document's words.
 
@@ -198,29 +220,9 @@ def identify(docs: DataFrame, field: Field | None) -> DataFrame:
     score 0, as does every text when there was nothing to learn from.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        f = shared.value
-        for batch in W.chunks(batches):
-            rows = []
-            if f is not None:
-                read = Read(W.texts(batch.column("text"), lower=True))
-                total = np.vstack([np.zeros(len(f.languages)), np.cumsum(read.chances(f), 0)])
-                shares = (total[read.first[1:]] - total[read.first[:-1]]) / np.maximum(np.diff(read.first), 1)[:, None]
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                if f is None or not text or not _LETTER.search(text) or not shares[i].any():
-                    rows.append(("und", 0.0, {}))
-                else:
-                    best = int(shares[i].argmax())
-                    rows.append((f.languages[best], min(1.0, float(shares[i, best])), dict(zip(f.languages, shares[i].tolist()))))
-            names, scores, parts = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array([list(p.items()) for p in parts], pa.map_(pa.string(), pa.float64()))],
-                names=["doc_id", "lang_pred", "score", "shares"])
-
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, lang_pred string, score double, shares map<string, double>")
+        lambda batches: recognise(batches, shared.value),
+        "doc_id long, lang_pred string, score double, shares map<string, double>")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -342,3 +342,16 @@ def test_numbers_are_no_letters(spark):
     odd = spark.createDataFrame(list(enumerate(["½", "① 2", "Ⅷ", "中"])), "doc_id long, text string")
     found = [r.lang_pred for r in word_languages.identify(odd, field).orderBy("doc_id").collect()]
     assert found[:3] == ["und"] * 3 and found[3] != "und"
+
+
+def test_recognising_languages_takes_little_memory():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(30_000)]
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(2000)]  # made-up words, 4 MB
+    batch = pa.record_batch([pa.array(range(2000)), pa.array(texts)], names=["doc_id", "text"])
+    field = word_languages.learn(pa.array(["the of and", "der die das"]), ["en", "de"])
+    tracemalloc.start()
+    assert sum(b.num_rows for b in word_languages.recognise(iter([batch]), field)) == 2000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20
