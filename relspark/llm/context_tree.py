@@ -1,9 +1,13 @@
-"""Scoring texts with a context-tree weighting model over bytes.
+"""Scoring texts with a context-tree weighting model over the bytes of their words.
+
+A text is a row of tokens: its lower-case words and one end. The tree spells every word with one space after it, and
+the end as a byte that UTF-8 never uses. A token's chance is the even mix of the tree's and of its frequency in the
+training text, where all words that it never holds count as one. So a new word costs no more than there, but for the
+mix, and a known one gains from its context.
 
 Each byte is eight binary decisions. A node of the tree stands for the decisions so far and the last 0 to
 ``DEPTH`` bytes, and holds a Krichevsky-Trofimov estimate. Bottom-up weighting tells how far each node is to be
-trusted against its longer contexts; scoring mixes the estimates of all depths by these weights. Texts end with
-a byte that UTF-8 never uses, so the chances of all texts sum to one.
+trusted against its longer contexts; scoring mixes the estimates of all depths by these weights.
 
 Counts come from the whole training text, and all of them stay in the tree. Its deeper levels are built in
 shards, each with all nodes below some contexts of ``SHARD_DEPTH`` bytes; only the levels above these, which
@@ -32,6 +36,7 @@ CACHED_GRAMS = 4_000_000
 FREQUENT_WORDS = 500_000
 HELD_COUNTS = 2_000_000
 END = 0xFF
+CHUNK_BYTES = 2 << 20
 
 _KEEP = np.uint64((1 << 64) - (1 << 8 * (7 - DEPTH)))
 
@@ -53,6 +58,16 @@ def grams(t: W.Texts) -> tuple[np.ndarray, np.ndarray]:
     return eight[at] & _KEEP, t.offsets[:-1] + np.arange(n)
 
 
+def spelled(t: W.Texts, w: W.Words) -> tuple[W.Texts, np.ndarray]:
+    """The texts with one space after each word and no others, and where each token's grams begin."""
+    size, before = w.ends - w.starts, np.arange(len(w.starts))
+    data = np.full(int(size.sum()) + len(size), 0x20, np.uint8)
+    data[np.arange(len(data) - len(size)) + np.repeat(before, size)] = t.data[~W.SPACE[t.data]]
+    offsets = np.concatenate([[0], np.cumsum(size + 1)])[w.first]
+    lengths = np.insert(size + 1, w.first[1:], 1)
+    return W.Texts(data, offsets), np.cumsum(lengths) - lengths
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """The logarithm of the gamma function for x > 0, by Stirling's series after eight steps up."""
     shift = np.ones_like(x)
@@ -194,7 +209,7 @@ def _counted(docs: DataFrame, items) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         flush = lambda: pa.RecordBatch.from_arrays([pa.array(held[0][0].view(np.int64)), pa.array(held[0][1])], names=["item", "n"])
-        for batch in W.chunks(batches):
+        for batch in W.chunks(batches, limit=CHUNK_BYTES):
             held = [_merged([*held, np.unique(items(batch.column("text")), return_counts=True)])]
             if len(held[0][0]) > HELD_COUNTS:
                 yield flush()
@@ -205,6 +220,11 @@ def _counted(docs: DataFrame, items) -> DataFrame:
     return docs.select("text").mapInArrow(run, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
 
 
+def _spelled_grams(column: pa.Array) -> np.ndarray:
+    t = W.texts(column, lower=True)
+    return grams(spelled(t, W.split(t))[0])[0]
+
+
 def _words(column: pa.Array) -> np.ndarray:
     t = W.texts(column, lower=True)
     w = W.split(t)
@@ -234,69 +254,98 @@ def _found(items: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, items[at] == wanted if len(items) else np.zeros(len(wanted), bool)
 
 
-def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
+def _lists(values: pa.Array, owner: np.ndarray, rows: int) -> pa.Array:
+    """One list per row of the values it owns; ``owner`` is in order."""
     ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=rows))])
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+
+
+def mixed(tree: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The log10 of the mean of two chances given as log10."""
+    return np.maximum(tree, words) + np.log10((1 + 10.0 ** -np.abs(tree - words)) / 2)
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Log10 probability of every whole text under the model, beside that of an add-one word model.
+    """Log10 probability of every whole text's tokens under the model, beside that of an add-one word model.
 
-    Both tables need ``text``, ``docs`` also a unique ``doc_id``. Returns ``doc_id, n_tokens, n_known,
-    train_tokens, base_score, score``. The word model's tokens are lower-case words and one end per text.
-    A null text counts as empty. Without training texts every decision is even.
+    Both tables need ``text``, ``docs`` also ``doc_id``. Returns ``doc_id, n_tokens, n_known, train_tokens,
+    base_score, score``. Tokens are lower-case words and one end per text; both models take all words that the
+    training text never holds for one. A null text counts as empty.
     """
     spark = docs.sparkSession
-    counts = cut(_counted(training, lambda c: grams(W.texts(c))[0]))
+    counts = cut(_counted(training, _spelled_grams))
     top = spark.sparkContext.broadcast(_top(counts))
     cached = spark.sparkContext.broadcast(_lookup(_priced(counts, top, _least(counts, CACHED_GRAMS))))
     vocabulary = cut(_counted(training, _words))
     ends = training.count()
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
+    all_log = float(np.log10(tokens + distinct + 1))
     least = _least(vocabulary, FREQUENT_WORDS)
     frequent = spark.sparkContext.broadcast(_lookup(vocabulary.where(F.col("n") >= least)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (items, counts), (known, prices) = frequent.value, cached.value
-        for batch in W.chunks(batches):
-            gram, first = grams(W.texts(batch.column("text")))
-            kinds, which = np.unique(gram, return_inverse=True)
+        for batch in W.chunks(batches, limit=CHUNK_BYTES):
+            rows = batch.num_rows
+            t = W.texts(batch.column("text"), lower=True)
+            w = W.split(t)
+            text, first = spelled(t, w)
+            kinds, which = np.unique(grams(text)[0], return_inverse=True)
             at, there = _found(known, kinds)
             price = np.zeros(len(kinds))
             price[there] = prices[at[there]]
-            total = np.add.reduceat(price[which], first)
+            tree = np.add.reduceat(price[which], first)
             left = np.flatnonzero(~there[which])
-            others = _lists(gram[left], np.searchsorted(first, left, "right") - 1, batch.num_rows)
-            t = W.texts(batch.column("text"), lower=True)
-            w = W.split(t)
-            h, owner = W.hash_spans(t.data, w.starts, w.ends), w.owners()
+            left_token, left = np.searchsorted(first, left, "right") - 1, kinds[which[left]]
+
+            h = W.hash_spans(t.data, w.starts, w.ends)
             at, there = _found(items, h)
-            logs = np.bincount(owner[there], np.log10(counts[at[there]] + 1.0), batch.num_rows)
+            n = np.zeros(len(h), np.int64)
+            n[there] = counts[at[there]]
+            n, word = np.insert(n, w.first[1:], ends), np.insert(h, w.first[1:], 0)
+            rare = np.insert(~there, w.first[1:], False)
+            owner = np.repeat(np.arange(rows), np.diff(w.first) + 1)
+            # Tokens with a rare word or gram are priced later, when these have been looked up.
+            later = rare.copy()
+            later[left_token] = True
+            done, later = np.flatnonzero(~later), np.flatnonzero(later)
+            logs = np.log10(n[done] + 1.0)
+            total = lambda values: pa.array(np.bincount(owner[done], values, rows).astype(float))
+            open_ = pa.StructArray.from_arrays(
+                [pa.array(word[later].view(np.int64), mask=~rare[later]), pa.array(n[later]), pa.array(tree[later]),
+                 _lists(pa.array(left.view(np.int64)), np.searchsorted(later, left_token), len(later))],
+                names=["word", "n", "price", "grams"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(w.first) + 1),
-                 pa.array(np.bincount(owner[there], minlength=batch.num_rows)), pa.array(logs), pa.array(total),
-                 _lists(h[~there], owner[~there], batch.num_rows), others],
-                names=["doc_id", "n_tokens", "n_frequent", "frequent_logs", "cached", "rare", "others"])
+                [batch.column("doc_id"), pa.array(np.diff(w.first) + 1), total(n[done] > 0), total(logs),
+                 total(mixed(tree[done], logs - all_log)), _lists(open_, owner[later], rows)],
+                names=["doc_id", "n_tokens", "n_known", "logs", "score", "open"])
 
     scored = cut(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_frequent long, frequent_logs double, cached double, rare array<long>, "
-             "others array<long>"))
-    others = scored.select("doc_id", F.explode("others").alias("item"))
+        run, "doc_id long, n_tokens long, n_known double, logs double, score double, "
+             "open array<struct<word: long, n: long, price: double, grams: array<long>>>"))
+    scored = scored.withColumn("row", F.monotonically_increasing_id())
+    later = scored.select("row", F.posexplode("open").alias("i", "t")).select("row", "i", "t.*")
+    others = later.select("row", "i", F.explode("grams").alias("item"))
     # Rare grams of the training text are priced like those it never holds: by their shard's tree.
     wanted = others.select("item", F.lit(0).cast("long").alias("n")).distinct()
-    other = (others.join(_priced(counts.unionByName(cut(wanted)), top, 0), "item")
-             .groupBy("doc_id").agg(F.sum("price").alias("others_price")))
-    rare = (scored.select("doc_id", F.explode("rare").alias("item"))
-            .join(vocabulary.where(F.col("n") < least), "item")
-            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
-    none = F.lit(0)
-    logs = F.col("frequent_logs") + F.coalesce("rare_logs", none) + F.log10(F.lit(ends + 1.0))
-    return scored.join(rare, "doc_id", "left").join(other, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", none) + int(ends > 0)).alias("n_known"),
+    priced = others.join(_priced(counts.unionByName(cut(wanted)), top, 0), "item")
+    rare = (later.where("word is not null").select("row", "i", F.col("word").alias("item"))
+            .join(vocabulary.where(F.col("n") < least), "item"))
+    part = lambda df, n, price: df.select("row", "i", n.cast("long").alias("n"), price.cast("double").alias("price"))
+    none, n, price = F.lit(0), F.col("n"), F.col("price")
+    whole = (part(later, n, price).unionByName(part(priced, none, price)).unionByName(part(rare, n, none))
+             .groupBy("row", "i").agg(F.sum("n").alias("n"), F.sum("price").alias("price")))
+    log = F.log10(n + 1)
+    apart = F.abs(price - log + all_log)
+    mix = F.greatest(price, log - all_log) + F.log10((1 + F.pow(F.lit(10.0), -apart)) / 2)
+    late = whole.groupBy("row").agg(F.count(F.when(n > 0, 1)).alias("late_known"), F.sum(log).alias("late_logs"),
+                                    F.sum(mix).alias("late_score"))
+    both = lambda name: F.col(name) + F.coalesce(f"late_{name.removeprefix('n_')}", none)
+    return scored.join(late, "row", "left").select(
+        "doc_id", "n_tokens", both("n_known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * F.log10(F.lit(tokens + distinct + 1.0))).alias("base_score"),
-        (F.col("cached") + F.coalesce("others_price", none)).alias("score"))
+        (both("logs") - F.col("n_tokens") * all_log).alias("base_score"), both("score").alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:

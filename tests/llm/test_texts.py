@@ -223,12 +223,26 @@ def test_context_tree_keeps_every_count(spark, texts, monkeypatch, cached):
     from relspark.llm import words as W
     monkeypatch.setattr(context_tree, "CACHED_GRAMS", cached)
     monkeypatch.setattr(context_tree, "SHARD_GRAMS", 2000)
-    of = lambda some: context_tree.grams(W.texts(pa.array(some, pa.string())))
-    tree = context_tree.grow(*np.unique(of(texts[::2])[0], return_counts=True))
-    gram, first = of(texts)
-    want = np.add.reduceat(tree.prices(gram), first)
+    split = lambda text: (text or "").encode().lower().split()
+    of = lambda tokens: context_tree.grams(W.texts(pa.array([b"".join(w + b" " for w in t).decode() for t in tokens])))[0]
+    training = [split(t) for t in texts[::2]]
+    tree = context_tree.grow(*np.unique(of(training), return_counts=True))
+    counts = Counter(w for t in training for w in t)
+    total = sum(counts.values()) + len(training) + len(counts) + 2
+    want = []
+    for tokens in map(split, texts):
+        price, ends = tree.prices(of([tokens])), np.cumsum([len(w) + 1 for w in tokens] + [1])
+        spelled = [price[a:b].sum() for a, b in zip([0, *ends], ends)]
+        plain = [math.log10((n + 1) / total) for n in [*(counts[w] for w in tokens), len(training)]]
+        want.append(sum(max(a, b) + math.log10((1 + 10 ** -abs(a - b)) / 2) for a, b in zip(spelled, plain)))
     got = {r.doc_id: r.score for r in context_tree.score(table(spark, texts), table(spark, texts[::2])).collect()}
-    assert [got[i] for i in range(len(texts))] == pytest.approx(want.tolist(), rel=1e-5)
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want, rel=1e-5)
+
+
+def test_new_words_cost_little_more_than_in_the_word_model(spark, texts):
+    fresh = [" ".join(f"{t[::-1]}{i}q" for t in text.split()[:80]) for i, text in enumerate(texts[:10])]
+    for r in context_tree.score(table(spark, [*fresh, *texts[:10]]), table(spark, texts[10:30])).collect():
+        assert math.isfinite(r.score) and r.score >= r.base_score - r.n_tokens * math.log10(2) - 1e-6
 
 
 def test_languages_on_held_out_documents(spark, sf):
