@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -35,22 +36,29 @@ GROUPS = 256
 SMALL_SHARE = 4
 CACHED_WORDS = 1_200_000
 
-_cache: dict[int, WordIds] = {}
-
 
 class WordIds(dict):
     """Token ids of words as bytes, encoded by the tokenizer when a word is first met.
 
     The tokenizer must split at ASCII white space and drop it, so a text's ids are those of its words in a row.
+    A Python worker keeps a broadcast value over its tasks, and with it these words, until it gets other work.
     """
 
     def __init__(self, spec: str):
+        super().__init__()
+        self.spec = spec
+
+    def __reduce__(self):
+        return WordIds, (self.spec,)
+
+    @cached_property
+    def tokenizer(self):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        found = Tokenizer.from_str(self.spec)
+        found.no_truncation()
+        found.no_padding()
+        return found
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
@@ -59,13 +67,6 @@ class WordIds(dict):
             self[word] = out
         return out
 
-    @staticmethod
-    def shared(spec: str) -> WordIds:
-        """One instance per Python worker."""
-        if hash(spec) not in _cache:
-            _cache[hash(spec)] = WordIds(spec)
-        return _cache[hash(spec)]
-
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Token ids of every whole text and an end id, cut into pieces: ``doc_id, piece, start, length, ids``.
@@ -73,10 +74,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     ``tokenizer`` is the path of a tokenizer file whose tokens never span white space. Only documents with more
     than ``capacity`` ids are cut; ``ids`` holds little-endian unsigned 32-bit numbers. A null text is empty.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    words = docs.sparkSession.sparkContext.broadcast(WordIds(Path(tokenizer).read_text(encoding="utf-8")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds.shared(spec.value)
+        ids_of = words.value
         end = np.array([end_id], "<u4").tobytes()
         for batch in W.chunks(batches):
             t = W.texts(batch.column("text"))

@@ -196,6 +196,18 @@ def test_packing_plan_is_near_the_bound(low, high, slack):
     assert used <= math.ceil(bound * slack)
 
 
+def test_workers_forget_token_ids_with_other_work(spark, texts):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    assert packing.token_pieces(table(spark, texts).repartition(8), path).count() >= len(texts)
+
+    def held(batches):
+        import gc
+        n = sum(isinstance(o, packing.WordIds) for o in gc.get_objects())
+        yield from (pa.RecordBatch.from_arrays([pa.array([n] * b.num_rows)], names=["n"]) for b in batches)
+
+    assert spark.range(0, 64, 1, 64).mapInArrow(held, "n long").where("n > 0").isEmpty()
+
+
 def test_word_model_and_context_tree(spark, texts):
     training = texts[::2]
     counts = Counter(w for t in training for w in (t or "").encode().lower().split()) + Counter({None: len(training)})
