@@ -2,7 +2,8 @@
 
 A span lives in bins at least as wide as itself, so in one or two, however long it is; an open-ended span lives in the
 one bin that holds all time. To find its partners it also looks into the bins of every wider level. Two overlapping
-spans meet in the bin of the wider one where their overlap starts, and only there.
+spans meet in the bin of the wider one where their overlap starts, and only there. The rows of a crowded bin are dealt
+into blocks, and every two blocks meet in a group of their own, so no task has to compare all of them.
 
 Spans are half-open. A NULL bound is unbounded; empty and reversed spans overlap nothing.
 """
@@ -21,6 +22,7 @@ NARROWEST_BITS = 32
 STEP_BITS = 3
 ALL_TIME = 6
 BEFORE_ALL, AFTER_ALL = -(1 << 61), 1 << 61
+BLOCK_ROWS = 4096
 
 
 def bounds(lo: Column, hi: Column) -> tuple[Column, Column]:
@@ -53,10 +55,35 @@ def _in_bins(rows: DataFrame, side: str, wider: bool, own: bool = True) -> DataF
             .withColumn("bin", F.explode(F.sequence(_bin(F.col(f"{side}_lo")), _bin(F.col(f"{side}_hi") - 1)))))
 
 
+def _in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``block_a`` and ``block_b``, in which each pair of rows with equal ``keys`` meets once.
+
+    A row stays in one block of its own table, and is copied for every block of the other table.
+    """
+    count = lambda df, name: df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
+    crowded = broadcast_if_small(count(left, "blocks_a").join(count(right, "blocks_b"), keys)
+                                 .where("blocks_a > 1 or blocks_b > 1"))
+
+    def deal(df: DataFrame, side: str, other: str) -> DataFrame:
+        blocks = lambda name: F.coalesce(f"blocks_{name}", F.lit(1))
+        return (df.join(crowded, keys, "left")
+                .withColumn(f"block_{side}", F.pmod(F.xxhash64(side), blocks(side)))
+                .withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0).cast("long"), blocks(other) - 1)))
+                .drop("blocks_a", "blocks_b"))
+
+    return deal(left, "a", "b"), deal(right, "b", "a")
+
+
 def _meet(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    keys = [*on, "level", "bin"]
+    small = broadcast_if_small(right)
+    if small is right:
+        left, right = _in_blocks(left, right, keys)
+        met = left.join(right.hint("merge"), [*keys, "block_a", "block_b"])
+    else:
+        met = left.join(small, keys)
     start = F.greatest("a_lo", "b_lo")
-    return (left.join(broadcast_if_small(right), [*on, "level", "bin"])
-            .where((start < F.least("a_hi", "b_hi")) & (F.col("bin") == _bin(start))))
+    return met.where((start < F.least("a_hi", "b_hi")) & (F.col("bin") == _bin(start)))
 
 
 def overlapping(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from relspark.operators import admission
+from relspark.operators import admission, intervals
 from relspark.operators.intervals import AFTER_ALL, BEFORE_ALL, overlapping, overlapping_within
 from relspark.plans import rentals
 from tests.oracle import assert_same
@@ -50,6 +50,24 @@ def test_overlaps_within_a_table(spark):
     assert got == [(a[0], b[0]) for a in x for b in x if a[0] < b[0] and a[1] == b[1] and meet(a, b)]
 
 
+def test_a_crowded_bin_is_shared_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(intervals, "broadcast_if_small", lambda df: df)
+    monkeypatch.setattr(intervals, "BLOCK_ROWS", 20, raising=False)
+    plain = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    x = [(i, 0, i if i % 2 else None, None) for i in range(200)]  # made-up spans without an end, all of one key
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        got = (overlapping_within(frame(spark, x), "id", ["k"])
+               .select("a.id", "b.id", F.spark_partition_id()).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((i, j) for i, j, _ in got) == [(i, j) for i in range(200) for j in range(i + 1, 200)]
+    assert max(np.bincount([task for *_, task in got])) < len(got) / 2
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rentals_in_periods(spark, data_root, folder):
     base = os.path.join(data_root, folder)
