@@ -18,6 +18,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ class WordIds(dict):
     """Token ids of words as bytes, encoded by the tokenizer when a word is first met.
 
     The tokenizer must split at ASCII white space and drop it, so a text's ids are those of its words in a row.
+    If it also ignores case and parts letters from punctuation, a word like ``Tree,`` takes the ids of ``tree`` and ``,``.
+    Some letters beyond ASCII turn into a letter and a mark, which would stay with the punctuation; those words don't.
     A Python worker keeps a broadcast value over its tasks, and with it these words, until it gets other work.
     """
 
@@ -60,9 +63,28 @@ class WordIds(dict):
         found.no_padding()
         return found
 
+    @cached_property
+    def ignores_case(self) -> bool:
+        rules = self.tokenizer.normalizer
+        return rules is not None and rules.normalize_str(ascii_uppercase) == ascii_lowercase
+
+    @cached_property
+    def parts_punctuation(self) -> bool:
+        rules = self.tokenizer.pre_tokenizer
+        return rules is not None and all(len(rules.pre_tokenize_str("a" + p)) == 2 for p in punctuation)
+
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        letters = text.rstrip(punctuation)
+        if len(letters) < len(text) and letters.isalpha() and letters[-1].isascii() and self.parts_punctuation:
+            size = len(text) - len(letters)  # punctuation is ASCII, a byte each
+            return self[word[:-size]] + self[word[-size:]]
+        if text.isascii() and text.isalpha() and not text.islower() and self.ignores_case:
+            return self[word.lower()]
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        out = np.array(ids, "<u4").tobytes()
+        out = self._encode(word)
         if len(self) < CACHED_WORDS:
             self[word] = out
         return out

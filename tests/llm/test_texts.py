@@ -8,6 +8,7 @@ import time
 import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -187,6 +188,29 @@ def test_packing_fills_sequences_without_gaps(spark, texts):
     assert max(ends.values()) <= 4096
 
 
+@pytest.mark.parametrize("cached", [3, 1000])
+def test_words_share_token_ids(monkeypatch, cached):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    monkeypatch.setattr(packing, "CACHED_WORDS", cached)
+    ids, encoded = packing.WordIds(Path(path).read_text(encoding="utf-8")), []
+
+    class Counted:
+        normalizer, pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+        def encode(self, text, **options):
+            encoded.append(text)
+            return tokenizer.encode(text, **options)
+
+    ids.tokenizer = Counted()
+    # Made-up words: letters whose marks stay with the punctuation, special tokens, contractions.
+    words = ["tree", "Tree,", "TREE", "tree.", "don't.", "IT'S", "İ.", "H̱.", "été,", "中.", "a<|endoftext|>", "<|endoftext|>.", "A1.", "''"]
+    for word in words * 3:
+        assert np.frombuffer(ids[word.encode()], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+        assert len(ids) <= cached
+    assert not {"Tree,", "TREE", "tree."} & set(encoded)
+
+
 @pytest.mark.parametrize("low,high,slack", [(1, 4097, 1.01), (1000, 3000, 1.01), (4096, 4097, 1), (1365, 1366, 1)])
 def test_packing_plan_is_near_the_bound(low, high, slack):
     lengths = np.random.default_rng(1).integers(low, high, 9000)
